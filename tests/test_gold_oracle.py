@@ -1,0 +1,29 @@
+"""Silver and gold against DuckDB statements over the same raw tables."""
+
+import os
+
+import pytest
+
+from eventlake import jobs
+from eventlake.operators.gold import (
+    ORDERS_DAILY_SUMMARY_SQL,
+    PAYMENT_DAILY_SUMMARY_SQL,
+    USER_DAILY_ACTIVITY_SUMMARY_SQL,
+)
+from eventlake.operators.silver import SILVER_EVENTS_SQL
+
+from helpers import assert_same_bag
+
+CASES = [
+    (jobs.silver_events, SILVER_EVENTS_SQL),
+    (jobs.orders_daily_summary, ORDERS_DAILY_SUMMARY_SQL),
+    (jobs.payment_daily_summary, PAYMENT_DAILY_SUMMARY_SQL),
+    (jobs.user_daily_activity_summary, USER_DAILY_ACTIVITY_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=lambda x: getattr(x, "__name__", "sql"))
+def test_matches_duckdb(spark, data_dir, scale, job, sql):
+    tables_dir = os.path.join(data_dir, scale)
+    assert_same_bag(job(spark, tables_dir), sql, tables_dir)
