@@ -8,11 +8,15 @@ the session (see `eventlake.session.work_root`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake import schemas
-from eventlake.operators import dashboards, gold
-from eventlake.operators.silver import normalize, of_topic
+from eventlake.operators import audit, dashboards, gold, replay, routing
+from eventlake.operators import schema as schema_ops
+from eventlake.operators.silver import normalize, of_topic, scan_topic
 from eventlake.operators.silver import silver_events as _silver_events
 from eventlake.sources import tables
 
@@ -77,3 +81,99 @@ def payment_success_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_activity_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard: daily active users and summed event counts."""
     return dashboards.user_activity_metrics(user_daily_activity_summary(spark, tables_dir))
+
+
+def bronze_scan(spark: SparkSession, tables_dir: str, topic: str = schemas.PAYMENTS) -> DataFrame:
+    """One topic's archive as a typed table (payment-events unless given)."""
+    return scan_topic(tables.bronze_lines(spark, tables_dir), topic)
+
+
+def silver_with_new_fields(spark: SparkSession, tables_dir: str,
+                           extra: tuple[str, ...] = ("coupon_code", "discount_amount", "app_version")
+                           ) -> DataFrame:
+    """Silver with fields of newer event versions carried beside the fixed columns.
+
+    Each extra field takes the type declared for it in topic_schemas.
+    """
+    declared = schema_ops.Declared.load(tables.topic_schemas(spark, tables_dir))
+    types = {}
+    for fields in declared.fields.values():
+        for name, ftype, _ in fields:
+            types.setdefault(name, ftype)
+    extra_fields = [(name, _spark_type(types[name])) for name in extra]
+    return _silver_events(tables.bronze_lines(spark, tables_dir), extra_fields)
+
+
+def _spark_type(declared: str):
+    from pyspark.sql.types import _parse_datatype_string
+    return _parse_datatype_string("int" if declared == "integer" else declared)
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated daily active users from user-topic events."""
+    return audit.approx_daily_active_users(silver_events(spark, tables_dir))
+
+
+def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines archived per topic, folder and file."""
+    return audit.ingest_audit(tables.bronze_lines(spark, tables_dir))
+
+
+def bronze_silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive lines against silver rows per topic and folder date."""
+    return audit.bronze_silver_reconciliation(tables.bronze_lines(spark, tables_dir))
+
+
+def gold_silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold daily totals against silver row counts per topic and date."""
+    silver = silver_events(spark, tables_dir)
+    return audit.gold_silver_reconciliation(
+        silver, gold.orders_daily_summary(silver), gold.payment_daily_summary(silver),
+        gold.user_daily_activity_summary(silver))
+
+
+def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids archived more than once."""
+    return audit.duplicate_events(tables.bronze_lines(spark, tables_dir))
+
+
+def bronze_misfiled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived events filed under another hour than their own event time."""
+    return routing.misfiled_lines(tables.bronze_lines(spark, tables_dir))
+
+
+def event_time_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw event_time text of every topic message."""
+    return routing.extract_event_time(tables.topic_messages(spark, tables_dir))
+
+
+def event_time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict event instant and UTC date and hour of every topic message."""
+    return routing.event_time_keys(tables.topic_messages(spark, tables_dir))
+
+
+def partition_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive folder of every topic message."""
+    return routing.partition_route(tables.topic_messages(spark, tables_dir))
+
+
+def late_event_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that reach an earlier day's folder than the day they arrived."""
+    return routing.late_event_routing(tables.topic_messages(spark, tables_dir))
+
+
+def schema_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types seen per topic in the archive."""
+    return schema_ops.schema_discovery(tables.bronze_lines(spark, tables_dir))
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Added, missing and retyped fields per topic and schema version."""
+    declared = schema_ops.Declared.load(tables.topic_schemas(spark, tables_dir))
+    return schema_ops.schema_drift(tables.bronze_lines(spark, tables_dir), declared)
+
+
+def restamp_events(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Topic messages re-keyed and re-timed for replay (now: the current UTC time)."""
+    now = now or dt.datetime.now(dt.timezone.utc)
+    return replay.restamp(tables.topic_messages(spark, tables_dir), now)

@@ -25,18 +25,18 @@ EVENT = "_event"
 
 
 def with_event(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add the parsed event as VARIANT column `_event` (NULL when not JSON)."""
-    return lines.withColumn(EVENT, parse(F.col(value)))
+    """Add the parsed event as VARIANT column `_event` (NULL when not JSON).
 
+    The parse comes from a one-element explode, which keeps every row; a
+    filter on anything derived from `_event` then stays above the parse
+    instead of being pushed below it, where it would parse each line again.
+    """
+    return lines.select("*", F.explode(F.array(parse(F.col(value)))).alias(EVENT))
 
-def json_objects(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Keep the lines that are JSON objects, with `_event` parsed once.
 
-    The parse is produced by a one-element explode: a filter on a plain
-    projected column would be pushed below the projection and parse every
-    line a second time.
-    """
-    parsed = lines.select("*", F.explode(F.array(parse(F.col(value)))).alias(EVENT))
+def json_objects(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Keep the lines that are JSON objects, with `_event` parsed once."""
+    parsed = with_event(lines, value)
     return parsed.where(is_object(F.col(value), F.col(EVENT)))
 
 
@@ -159,3 +159,18 @@ FROM utc
 
 # DuckDB statement over a `bronze_lines` view giving the silver rows.
 SILVER_EVENTS_SQL = _silver_sql()
+
+
+def scan_topic(lines: DataFrame, topic: str) -> DataFrame:
+    """One topic's archived JSON objects as a typed table with its declared fields.
+
+    Columns are the envelope and the topic's version-1 fields in declared
+    order (created_at or processed_at included), read by the silver field
+    rules, then the folder labels date and hour as stored. Nothing is
+    derived from event_time.
+    """
+    objects = json_objects(lines.where(F.col("topic") == topic).select("value", "date", "hour"))
+    ev = F.col(EVENT)
+    fields = list(schemas.ENVELOPE) + list(schemas.TOPIC_FIELDS[topic])
+    cols = [field(ev, name, dt).cast(dt).alias(name) for name, dt in fields]
+    return objects.select(*cols, "date", "hour")
