@@ -3,7 +3,7 @@
 Each function takes a SparkSession and the folder holding the raw tables
 (bronze_lines, topic_messages, topic_schemas as Parquet) and returns the
 job's result as a DataFrame. Jobs that write take their lake location from
-the session (see `eventlake.session.work_root`).
+the session (see `eventlake.session.shared_root`).
 """
 
 from __future__ import annotations
@@ -13,12 +13,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake import schemas
+from eventlake import schemas, session
 from eventlake.operators import audit, dashboards, gold, replay, routing
 from eventlake.operators import schema as schema_ops
 from eventlake.operators.silver import normalize, of_topic, scan_topic
 from eventlake.operators.silver import silver_events as _silver_events
+from eventlake.plans import compaction, lake, partitions
+from eventlake.sinks.bronze import BRONZE_PARTITIONS, folder_files, read_bronze, write_bronze
+from eventlake.sinks.layers import register_table
+from eventlake.sinks.publish import publish
 from eventlake.sources import tables
+from eventlake.sources.layers import read_layer
+from eventlake.streaming.ingest import (
+    CATCH_UP,
+    TIMED_FLUSH,
+    ingest_audit_stream,
+    ingest_bronze,
+    stream_gold,
+    stream_silver,
+)
+from eventlake.streaming.topics import read_topics
 
 
 def silver_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,3 +191,202 @@ def restamp_events(spark: SparkSession, tables_dir: str, now: dt.datetime | None
     """Topic messages re-keyed and re-timed for replay (now: the current UTC time)."""
     now = now or dt.datetime.now(dt.timezone.utc)
     return replay.restamp(tables.topic_messages(spark, tables_dir), now)
+
+
+# Jobs that write. Each run works in a fresh folder under the session's
+# shared checkpoint folder and returns what reading its output back gives.
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.bronze_lines(spark, tables_dir)
+
+
+def _database(root: str) -> str:
+    return "lake_" + root.rsplit("-", 1)[-1]
+
+
+def silver_write(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Write silver by date and hour, register it, and read it back."""
+    root = session.run_folder(spark, "silver")
+    lake.write_silver(_lines(spark, tables_dir), root, mode)
+    register_table(spark, f"{_database(root)}_silver_events", lake.layer_path(root, lake.SILVER),
+                   schemas.SILVER, lake.SILVER_PARTITIONS)
+    return lake.read_silver(spark, root)
+
+
+def gold_write(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Write the three gold tables by date, register them, and count rows per table and date."""
+    root = session.run_folder(spark, "gold")
+    lake.write_silver(_lines(spark, tables_dir), root, mode)
+    lake.write_gold(spark, root, mode)
+    lake.register_lake(spark, root, _database(root))
+    return lake.gold_rows(spark, root)
+
+
+def lake_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build silver and gold from the whole archive; rows per written partition."""
+    root = session.run_folder(spark, "lake")
+    lake.build_lake(_lines(spark, tables_dir), root, "overwrite", database=_database(root))
+    return lake.layer_rows(spark, root)
+
+
+def layer_scan(spark: SparkSession, tables_dir: str,
+               dates: tuple[str, str] | None = ("2026-03-10", "2026-03-12")) -> DataFrame:
+    """Silver read back from its location for an inclusive date range."""
+    root = session.run_folder(spark, "layer-scan")
+    lake.write_silver(_lines(spark, tables_dir), root)
+    return lake.read_silver(spark, root, dates)
+
+
+def refresh_dates(spark: SparkSession, tables_dir: str, since: dt.datetime | None = None) -> DataFrame:
+    """Event dates touched by lines written after `since` (default: the midpoint of write times)."""
+    lines = _lines(spark, tables_dir)
+    if since is None:
+        since = midpoint_written_at(lines)
+    return lake.refresh_dates(lines, since)
+
+
+def midpoint_written_at(lines: DataFrame) -> dt.datetime:
+    """Midpoint between the earliest and latest write time of the archive."""
+    row = lines.agg(F.min("written_at").alias("lo"), F.max("written_at").alias("hi")).first()
+    return row.lo + (row.hi - row.lo) / 2
+
+
+def partition_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive and silver written as folders, registered, and listed per partition."""
+    root = session.run_folder(spark, "partitions")
+    lines = _lines(spark, tables_dir)
+    write_bronze(lines.select("topic", "date", "hour", "value"), f"{root}/bronze")
+    lake.write_silver(lines, root)
+    db = _database(root)
+    register_table(spark, f"{db}_bronze", f"{root}/bronze", schemas.BRONZE_FOLDER, BRONZE_PARTITIONS,
+                   fmt="text")
+    register_table(spark, f"{db}_silver_events", lake.layer_path(root, lake.SILVER), schemas.SILVER,
+                   lake.SILVER_PARTITIONS)
+    return partitions.list_partitions(spark.table(f"{db}_bronze"), spark.table(f"{db}_silver_events"))
+
+
+def bad_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that cannot become dated events, written to their own table and read back."""
+    path = session.run_folder(spark, "quarantine")
+    audit.quarantine_lines(_lines(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def message_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message checked against its declared schema; invalid ones quarantined."""
+    declared = schema_ops.Declared.load(tables.topic_schemas(spark, tables_dir))
+    path = session.run_folder(spark, "invalid-messages")
+    checked = schema_ops.validate_messages(tables.topic_messages(spark, tables_dir), declared)
+    checked.write.partitionBy("valid").parquet(path)
+    return spark.read.parquet(path).select("topic", "msg_partition", "msg_offset", "valid", "problems")
+
+
+def bronze_reroute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy archive re-filed by each line's own event time into a new root."""
+    root = session.run_folder(spark, "rerouted")
+    write_bronze(routing.reroute(_lines(spark, tables_dir)), root)
+    return read_bronze(spark, root).select("topic", "date", "hour", "value")
+
+
+def bronze_compaction(spark: SparkSession, tables_dir: str, target_lines: int = 100_000) -> DataFrame:
+    """The archive rewritten into at most target_lines per file, folder by folder."""
+    root = session.run_folder(spark, "compacted")
+    return compaction.compact(_lines(spark, tables_dir), root, target_lines)
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = session.run_folder(spark, job)
+    return f"{root}/data", f"{root}/_checkpoint"
+
+
+def _messages(spark: SparkSession, tables_dir: str):
+    return read_topics(spark, tables_dir, file_glob="topic_messages.parquet")
+
+
+def bronze_ingest(spark: SparkSession, tables_dir: str, max_records: int | None = None) -> DataFrame:
+    """Every topic message archived by the streaming ingest, read back from the root."""
+    root, checkpoint = _stream_dirs(spark, "bronze")
+    ingest_bronze(_messages(spark, tables_dir), root, checkpoint, max_records=max_records).awaitTermination()
+    return read_bronze(spark, root).select("topic", "date", "hour", "value")
+
+
+def size_bounded_files(spark: SparkSession, tables_dir: str, max_records: int = 5) -> DataFrame:
+    """Lines, files and largest file per folder of an ingest capped at max_records lines a file."""
+    root, checkpoint = _stream_dirs(spark, "bounded")
+    ingest_bronze(_messages(spark, tables_dir), root, checkpoint, max_records=max_records).awaitTermination()
+    return folder_files(read_bronze(spark, root))
+
+
+def timed_flush(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest on a 20-second processing-time trigger, run until the backlog is written."""
+    root, checkpoint = _stream_dirs(spark, "timed")
+    query = ingest_bronze(_messages(spark, tables_dir), root, checkpoint, trigger=TIMED_FLUSH)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_bronze(spark, root).select("topic", "date", "hour", "value")
+
+
+def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the three topics as read by the stream, values untouched."""
+    root, checkpoint = _stream_dirs(spark, "topics")
+    messages = _messages(spark, tables_dir).select("topic", "msg_partition", "msg_offset", "value")
+    (messages.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+     .trigger(**CATCH_UP).start(root).awaitTermination())
+    return spark.read.parquet(root).select("topic", "msg_partition", "msg_offset", "value")
+
+
+def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver appended straight from the topic stream, read back."""
+    path, checkpoint = _stream_dirs(spark, "silver-stream")
+    stream_silver(_messages(spark, tables_dir), path, checkpoint).awaitTermination()
+    return spark.read.schema(schemas.SILVER).parquet(path).select(*schemas.SILVER_COLUMNS)
+
+
+def _gold_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    path, checkpoint = _stream_dirs(spark, table)
+    session.shared_root(spark)
+    stream_gold(_messages(spark, tables_dir), table, path, checkpoint).awaitTermination()
+    return read_layer(spark, path, schemas.GOLD_TABLES[table])
+
+
+def orders_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders gold table kept current from the topic stream."""
+    return _gold_stream(spark, tables_dir, "orders_daily_summary")
+
+
+def payment_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments gold table kept current from the topic stream."""
+    return _gold_stream(spark, tables_dir, "payment_daily_summary")
+
+
+def user_daily_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User activity gold table kept current from the topic stream."""
+    return _gold_stream(spark, tables_dir, "user_daily_activity_summary")
+
+
+def ingest_stream_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-folder totals of the streaming ingest, read after it caught up."""
+    root = session.run_folder(spark, "ingest-audit")
+    messages = _messages(spark, tables_dir)
+    ingest = ingest_bronze(messages, f"{root}/bronze", f"{root}/_checkpoint/bronze")
+    totals = ingest_audit_stream(messages, f"{root}/audit", f"{root}/_checkpoint/audit")
+    ingest.awaitTermination()
+    totals.awaitTermination()
+    return spark.read.parquet(f"{root}/audit").select(*BRONZE_PARTITIONS, "lines", "json_objects")
+
+
+def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows published as unkeyed JSON messages (to a message folder here)."""
+    sink = session.run_folder(spark, "published")
+    publish(replay.encode_silver(silver_events(spark, tables_dir)), sink)
+    return spark.read.parquet(sink).select("topic", "value")
+
+
+def topic_replay(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Archived messages replayed with fresh ids and the current time, published."""
+    now = now or dt.datetime.now(dt.timezone.utc)
+    sink = session.run_folder(spark, "replayed")
+    publish(replay.replay_messages(tables.topic_messages(spark, tables_dir), now), sink)
+    return spark.read.parquet(sink).select("topic", "value")

@@ -8,6 +8,7 @@ never sees another run's half-written files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session's `spark.checkpoint.dir`."""
     root = spark.conf.get(SETTING, None) or spark.sparkContext.getConf().get(SETTING, None)
     if not root:
-        raise RuntimeError(
-            f"{SETTING} is not set: name a shared folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{SETTING} is not set: name a shared folder every executor can reach")
+        # In local mode every task runs on this machine, so a local folder is
+        # shared by all of them; it is set on the session for later jobs.
+        root = tempfile.mkdtemp(prefix="eventlake-")
+        spark.conf.set(SETTING, root)
+    # DataFrame.checkpoint() writes under the context's checkpoint folder.
+    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
