@@ -169,3 +169,14 @@ def stream_gold(messages: DataFrame, table: str, path: str, checkpoint: str,
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start())
+
+
+def backfill_bronze(messages: DataFrame, root: str, checkpoint: str) -> None:
+    """Catch the archive up on every message not archived yet, then stop.
+
+    A one-off run of the ingest with an available-now trigger: the
+    checkpoint records which offsets are archived, so a second run with no
+    new messages appends nothing, and a run that fails part way is simply
+    started again.
+    """
+    ingest_bronze(messages, root, checkpoint, trigger=CATCH_UP).awaitTermination()
