@@ -29,14 +29,27 @@ CATCH_UP = {"availableNow": True}
 TIMED_FLUSH = {"processingTime": "20 seconds"}
 
 
+def by_folder(rows: DataFrame, writers_per_folder: int) -> DataFrame:
+    """Group a micro-batch's rows by folder before writing.
+
+    Each folder is written by at most `writers_per_folder` tasks (a salt from
+    the line's hash), so a batch makes few files per folder while a hot
+    folder is still split across several writers. Adaptive execution does
+    not run inside streaming batches, so the split is explicit.
+    """
+    salt = F.pmod(F.xxhash64("value"), F.lit(writers_per_folder))
+    return rows.repartition(*[F.col(c) for c in BRONZE_PARTITIONS], salt)
+
+
 def ingest_bronze(messages: DataFrame, root: str, checkpoint: str, trigger: dict = CATCH_UP,
-                  max_records: int | None = None, name: str | None = None) -> StreamingQuery:
+                  max_records: int | None = None, name: str | None = None,
+                  writers_per_folder: int = 4) -> StreamingQuery:
     """Archive every message as one line under the folder of its own event time.
 
     Each message is routed on its own; the line is its text with CR and LF
     replaced by spaces. With `max_records`, no file holds more lines.
     """
-    rows = bronze_rows(messages).select("value", *BRONZE_PARTITIONS)
+    rows = by_folder(bronze_rows(messages).select("value", *BRONZE_PARTITIONS), writers_per_folder)
     writer = (rows.writeStream.format("text")
               .partitionBy(*BRONZE_PARTITIONS)
               .option("checkpointLocation", checkpoint)
