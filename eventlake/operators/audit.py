@@ -111,3 +111,29 @@ def approx_daily_active_users(silver: DataFrame, rsd: float = 0.01) -> DataFrame
     users = silver.where((F.col("topic") == schemas.USERS) & F.col("date").isNotNull())
     return users.groupBy("date").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_active_users"))
+
+
+_IS_OBJECT_SQL = "coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)"
+
+# DuckDB statements over a `bronze_lines` view.
+INGEST_AUDIT_SQL = f"""
+SELECT topic, date, hour, file_name, CAST(count(*) AS BIGINT) AS lines,
+  CAST(sum(CASE WHEN {_IS_OBJECT_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS json_objects,
+  min(written_at) AS first_written, max(written_at) AS last_written
+FROM bronze_lines GROUP BY ALL
+"""
+BRONZE_SILVER_RECONCILIATION_SQL = f"""
+SELECT topic, date, CAST(count(*) AS BIGINT) AS lines,
+  CAST(sum(CASE WHEN {_IS_OBJECT_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS silver_rows,
+  CAST(sum(CASE WHEN {_IS_OBJECT_SQL} THEN 0 ELSE 1 END) AS BIGINT) AS other_lines
+FROM bronze_lines GROUP BY ALL
+"""
+DUPLICATE_EVENTS_SQL = f"""
+SELECT topic, event_id, CAST(count(*) AS BIGINT) AS copies,
+  CAST(count(DISTINCT value) AS BIGINT) AS distinct_values,
+  CAST(count(DISTINCT file_name) AS BIGINT) AS files
+FROM (SELECT *, json_extract_string(value, '$.event_id') AS event_id FROM bronze_lines
+      WHERE {_IS_OBJECT_SQL} AND json_type(value, '$.event_id') = 'VARCHAR')
+WHERE event_id <> ''
+GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -136,3 +136,56 @@ def late_event_routing(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("late_messages"),
         F.max(F.floor(lateness_us / F.lit(1_000_000))).cast("bigint").alias("max_lateness_seconds"),
     )
+
+
+def instant_sql(value: str) -> str:
+    """DuckDB expression: the strict event-time instant (UTC, naive) of JSON text, else NULL."""
+    et = f"json_extract_string({value}, '$.event_time')"
+    ok = (f"coalesce(CASE WHEN json_valid({value}) THEN json_type({value}) = 'OBJECT' "
+          f"AND json_type({value}, '$.event_time') = 'VARCHAR' AND regexp_full_match({et}, "
+          r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})') END, false)")
+    zone = f"regexp_extract({et}, '(Z|[+-]\\d{{2}}:\\d{{2}})$')"
+    frac = f"regexp_extract({et}, '\\.(\\d+)', 1)"
+    offset = (f"(CASE WHEN {zone} = 'Z' THEN 0 "
+              f"WHEN CAST(substr({zone}, 2, 2) AS INTEGER) <= 18 AND CAST(substr({zone}, 5, 2) AS INTEGER) < 60 "
+              f"THEN (CASE WHEN left({zone}, 1) = '-' THEN -1 ELSE 1 END) * "
+              f"(CAST(substr({zone}, 2, 2) AS INTEGER) * 60 + CAST(substr({zone}, 5, 2) AS INTEGER)) END)")
+    micros = f"(CASE WHEN {frac} = '' THEN 0 ELSE CAST(rpad(left({frac}, 6), 6, '0') AS BIGINT) END)"
+    return (f"(CASE WHEN {ok} THEN try_strptime(left({et}, 19), '%Y-%m-%dT%H:%M:%S') "
+            f"- to_minutes({offset}) + to_microseconds({micros}) END)")
+
+
+def _labels_sql(value: str) -> str:
+    ts = instant_sql(value)
+    return (f"coalesce(strftime({ts}, '%Y-%m-%d'), 'unknown') AS own_date, "
+            f"coalesce(strftime({ts}, '%H'), 'unknown') AS own_hour")
+
+
+_ONE_LINE = "replace(replace(value, chr(13), ' '), chr(10), ' ')"
+
+# DuckDB statements over `topic_messages` / `bronze_lines` views.
+PARTITION_ROUTE_SQL = f"""
+SELECT topic, msg_partition, msg_offset, own_date AS date, own_hour AS hour,
+  'topic=' || topic || '/date=' || own_date || '/hour=' || own_hour || '/' AS path
+FROM (SELECT *, {_labels_sql(_ONE_LINE)} FROM topic_messages)
+"""
+EVENT_TIME_KEYS_SQL = f"""
+SELECT topic, msg_partition, msg_offset, t AS event_instant, CAST(t AS DATE) AS event_date,
+  CAST(hour(t) AS INTEGER) AS event_hour
+FROM (SELECT *, {instant_sql('value')} AS t FROM topic_messages)
+"""
+BRONZE_MISFILED_LINES_SQL = f"""
+SELECT topic, file_name, date AS folder_date, hour AS folder_hour, own_date, own_hour, value
+FROM (SELECT *, {_labels_sql('value')} FROM bronze_lines
+      WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END)
+WHERE own_date <> date OR own_hour <> hour
+"""
+LATE_EVENT_ROUTING_SQL = f"""
+SELECT topic, CAST(t AS DATE) AS event_date, CAST(msg_time AS DATE) AS arrival_date,
+  CAST(count(*) AS BIGINT) AS late_messages,
+  CAST(max(floor(epoch_us(CAST(msg_time AS TIMESTAMP)) / 1000000.0
+                 - epoch_us(t) / 1000000.0)) AS BIGINT) AS max_lateness_seconds
+FROM (SELECT *, {instant_sql('value')} AS t FROM topic_messages)
+WHERE t IS NOT NULL AND CAST(t AS DATE) < CAST(msg_time AS DATE)
+GROUP BY ALL
+"""

@@ -127,7 +127,7 @@ def _silver_sql() -> str:
     return f"""
 WITH objects AS (
   SELECT topic, value FROM bronze_lines
-  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+  WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
 ), typed AS (
   SELECT
     {body},
