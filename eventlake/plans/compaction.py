@@ -1,9 +1,10 @@
 """Compacting the archive: many small files per folder into a few large ones.
 
 Every line is numbered within its folder without sending a folder to one
-task: lines are first counted per (folder, input split), a running sum over
-those small counts gives each split its first position, and each line's
-position is that offset plus its rank inside its split. Position divided by
+task: lines are dealt to sub-groups of their folder by a content hash and
+counted per sub-group, a running sum over those small counts gives each
+sub-group its first position, and each line's position is that offset plus
+its rank inside its sub-group. Position divided by
 the target gives the line's new file, so a folder of n lines becomes exactly
 ceil(n / target) files, and a folder holding a third of the archive is
 still spread over as many tasks as it has files.
@@ -23,19 +24,31 @@ from eventlake.sinks.bronze import BRONZE_PARTITIONS, read_bronze
 FOLDER = list(BRONZE_PARTITIONS)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add `pos`, a 0-based position of each line within its folder."""
-    tagged = lines.select("*", F.spark_partition_id().alias("_split"),
-                          F.monotonically_increasing_id().alias("_seq"))
+ROWS_PER_SPLIT = 1_000_000
+
+
+def number_lines(lines: DataFrame, splits: int | None = None) -> DataFrame:
+    """Add `pos`, a 0-based position of each line within its folder.
+
+    Lines are dealt to `splits` sub-groups of their folder by a hash of
+    their content (by default one split per million lines of input), ranked
+    inside the split, and offset by the line counts of the folder's earlier
+    splits. Split and rank depend only on the rows, so every re-execution
+    numbers the same way; identical lines are interchangeable, so their
+    relative order does not matter.
+    """
+    if splits is None:
+        splits = max(1, -(-lines.count() // ROWS_PER_SPLIT))
+    tagged = lines.withColumn("_split", F.pmod(F.xxhash64("file_name", "value"), F.lit(splits)))
     split_key = FOLDER + ["_split"]
     ranked = tagged.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*split_key).orderBy("_seq")) - 1)
+        "_rank",
+        F.row_number().over(Window.partitionBy(*split_key).orderBy("file_name", "value")) - 1)
     counts = tagged.groupBy(*split_key).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*FOLDER).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*split_key, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     joined = ranked.join(offsets, split_key)
-    return joined.withColumn("pos", F.col("_offset") + F.col("_rank")).drop(
-        "_split", "_seq", "_rank", "_offset")
+    return joined.withColumn("pos", F.col("_offset") + F.col("_rank")).drop("_split", "_rank", "_offset")
 
 
 def compact(lines: DataFrame, target_root: str, target_lines: int) -> DataFrame:
