@@ -4,10 +4,12 @@ from eventlake.functions.json_fields import (
     as_text,
     declared_type_admits,
     family,
+    family_of,
     field,
     is_object,
     member,
     parse,
+    type_name,
     typed,
 )
 from eventlake.functions.times import (
@@ -25,6 +27,7 @@ __all__ = [
     "date_label",
     "declared_type_admits",
     "family",
+    "family_of",
     "field",
     "folder_path",
     "hour_label",
@@ -33,6 +36,7 @@ __all__ = [
     "iso_instant",
     "member",
     "parse",
+    "type_name",
     "typed",
     "utc_date",
     "utc_hour",

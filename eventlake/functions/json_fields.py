@@ -18,12 +18,11 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 
 _INTEGER_NAMES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-# Variant type names (after dropping parameters) and the JSON type family each belongs to.
+# Variant type names and the JSON type family each belongs to (DECIMAL(p,s) is handled apart).
 _FAMILIES = (
     "STRING", "string",
     "TINYINT", "integer", "SMALLINT", "integer", "INT", "integer", "BIGINT", "integer",
-    "INTEGRAL", "integer",
-    "DECIMAL", "decimal", "DOUBLE", "decimal", "FLOAT", "decimal",
+    "DOUBLE", "decimal", "FLOAT", "decimal",
     "BOOLEAN", "boolean",
     "ARRAY", "array",
     "OBJECT", "object",
@@ -47,19 +46,34 @@ def member(parsed: Column, key: str) -> Column:
     return F.variant_get(parsed, _path(key), "variant")
 
 
-def family(v: Column) -> Column:
-    """JSON type family of a VARIANT value.
+def type_name(v: Column) -> Column:
+    """The variant's type name without parameters of nested types.
+
+    'STRING', 'BIGINT', 'DECIMAL(4,2)', 'DOUBLE', 'BOOLEAN', 'ARRAY',
+    'OBJECT', 'VOID' for a JSON null; NULL when absent. A plain cut at '<',
+    cheap enough for every member of every event.
+    """
+    return F.substring_index(F.schema_of_variant(v), "<", 1)
+
+
+def family_of(name: Column) -> Column:
+    """JSON type family of a variant type name (see `type_name`).
 
     'string', 'integer' (a number with no fraction or exponent), 'decimal'
-    (any other number), 'boolean', 'array', 'object', or NULL for a JSON
-    null or an absent value. The variant's type name is computed once and
-    looked up in a fixed map.
+    (any other number), 'boolean', 'array', 'object', or NULL for VOID.
+    Parsing drops zero fraction digits (719.0 becomes DECIMAL(3,0)), while an
+    integer literal is BIGINT unless it has 19 or more digits; so DECIMAL(p,0)
+    is an integer only for p >= 19.
     """
-    t = F.schema_of_variant(v)
-    # DECIMAL(p,0) only comes from an integer literal too long for BIGINT.
-    t = F.regexp_replace(t, r"^DECIMAL\(\d+,0\)$", "INTEGRAL")
-    t = F.regexp_replace(t, r"[(<].*$", "")
-    return F.try_element_at(F.create_map(*[F.lit(x) for x in _FAMILIES]), t)
+    exact = F.create_map(*[F.lit(x) for x in _FAMILIES])
+    long_integer = name.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$")
+    decimal = F.when(long_integer, F.lit("integer")).otherwise(F.lit("decimal"))
+    return F.coalesce(F.try_element_at(exact, name), F.when(name.startswith("DECIMAL"), decimal))
+
+
+def family(v: Column) -> Column:
+    """JSON type family of a VARIANT value, NULL for a JSON null or an absent value."""
+    return family_of(type_name(v))
 
 
 def typed(v: Column, dt: DataType) -> Column:

@@ -1,11 +1,13 @@
 """Schema discovery, drift and validation against declared topic schemas.
 
 Discovery and drift explode each event's top-level members and aggregate
-(topic, version, field, type) counts with map-side partial aggregation; the
-heavy pass over events produces only a few hundred groups, and everything
-after it works on those. Validation needs a verdict per message, so the
-declared fields (a small registry, checked for size) become column
-expressions evaluated row by row with no shuffle or join at all.
+(topic, version, field, type name) counts with map-side partial
+aggregation, event counts included through one marker row per event; the
+single heavy pass over events produces only a few hundred groups, and type
+families, declared fields and statuses are worked out on those.
+Validation needs a verdict per message, so the declared fields (a small
+registry, checked for size) become column expressions evaluated row by row
+with no shuffle or join at all.
 """
 
 from __future__ import annotations
@@ -17,29 +19,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from eventlake.functions import declared_type_admits, family, field, is_object, iso_instant
+from eventlake.functions import (
+    declared_type_admits,
+    family,
+    family_of,
+    field,
+    is_object,
+    iso_instant,
+    type_name,
+)
 from eventlake.operators.silver import EVENT, json_objects, with_event
 
 # A registry this size is still a schema, not data; larger ones are refused.
 MAX_DECLARED_FIELDS = 100_000
 
 
-def members(events: DataFrame) -> DataFrame:
-    """Explode parsed events (`_event`) into one row per top-level member.
+def member_entries(events: DataFrame) -> Column:
+    """Each parsed event's top-level members as an array of (field, type name)."""
+    body = F.try_variant_get(F.col(EVENT), "$", "map<string,variant>")
+    return F.transform(F.map_entries(body),
+                       lambda e: F.struct(e["key"].alias("field"), type_name(e["value"]).alias("type")))
 
-    Adds `field` (the key exactly as written) and `type` (its JSON family,
-    NULL for a JSON null).
+
+def member_counts(events: DataFrame, keys: list[str], with_events: bool = False) -> DataFrame:
+    """Count top-level members per (keys, field, type name) in one pass.
+
+    With `with_events`, each event also adds one marker row with a NULL
+    field, so the same aggregation counts events per key. The result has a
+    few hundred rows however many events there are.
     """
-    entries = F.explode(F.try_variant_get(F.col(EVENT), "$", "map<string,variant>"))
-    exploded = events.select("*", entries.alias("field", "_member"))
-    return exploded.withColumn("type", family(F.col("_member"))).drop("_member")
+    entries = member_entries(events)
+    if with_events:
+        marker = F.array(F.struct(F.lit(None).cast("string").alias("field"),
+                                  F.lit(None).cast("string").alias("type")))
+        entries = F.concat(marker, entries)
+    exploded = events.select(*keys, F.explode(entries).alias("_m")).select(*keys, "_m.field", "_m.type")
+    return exploded.groupBy(*keys, "field", "type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def schema_discovery(lines: DataFrame) -> DataFrame:
     """Per topic: each top-level field, its JSON type family, and how many events carry it."""
     objects = json_objects(lines.select("topic", "value"))
-    typed = members(objects).where(F.col("type").isNotNull())
-    return typed.groupBy("topic", "field", "type").agg(F.count(F.lit(1)).alias("n_present"))
+    counts = member_counts(objects, ["topic"])
+    typed_counts = counts.select("topic", "field", family_of(F.col("type")).alias("type"), "n")
+    return (typed_counts.where(F.col("type").isNotNull())
+            .groupBy("topic", "field", "type").agg(F.sum("n").cast("bigint").alias("n_present")))
 
 
 @dataclass(frozen=True)
@@ -86,10 +110,9 @@ class Declared:
 def schema_drift(lines: DataFrame, declared: Declared) -> DataFrame:
     """Per topic and schema version: fields added, required fields missing, fields retyped.
 
-    Counts come from one aggregation of exploded members per
-    (topic, raw version, field, type) and one of events per (topic, raw
-    version); a required field's missing count is events minus events that
-    carry it non-null.
+    Counts come from one aggregation of exploded members and events per
+    (topic, version, field, type name); a required field's missing count is
+    events minus events that carry it non-null.
     """
     objects = json_objects(lines.select("topic", "value"))
     versioned = objects.withColumn("_raw_version", field(F.col(EVENT), "schema_version", IntegerType()))
@@ -97,10 +120,12 @@ def schema_drift(lines: DataFrame, declared: Declared) -> DataFrame:
     events = versioned.select("topic", reported.alias("schema_version"),
                               checked.alias("_checked"), EVENT)
 
-    present = (members(events).where(F.col("type").isNotNull())
-               .groupBy("topic", "schema_version", "_checked", "field", "type")
-               .agg(F.count(F.lit(1)).alias("n")))
-    totals = events.groupBy("topic", "schema_version", "_checked").agg(F.count(F.lit(1)).alias("n"))
+    keys = ["topic", "schema_version", "_checked"]
+    counts = member_counts(events, keys, with_events=True)
+    totals = counts.where(F.col("field").isNull()).select(*keys, "n")
+    present = (counts.where(F.col("field").isNotNull())
+               .select(*keys, "field", family_of(F.col("type")).alias("type"), "n")
+               .where(F.col("type").isNotNull()))
 
     spark = lines.sparkSession
     decl_rows = [(t, v, name, ftype, req)
@@ -117,13 +142,15 @@ def schema_drift(lines: DataFrame, declared: Declared) -> DataFrame:
                                & ~declared_type_admits(F.col("type"), F.col("field_type")))
                .groupBy("topic", "schema_version", "field").agg(F.sum("n").alias("n_events"))
                .withColumn("status", F.lit("retyped")))
-    carried = (present.groupBy("topic", "schema_version", "_checked", "field")
-               .agg(F.sum("n").alias("carried")))
-    required = decl.where("required").select("topic", "_checked", "field")
-    missing = (totals.join(F.broadcast(required), ["topic", "_checked"])
-               .join(carried, ["topic", "schema_version", "_checked", "field"], "left")
-               .select("topic", "schema_version", "field",
-                       (F.col("n") - F.coalesce(F.col("carried"), F.lit(0))).alias("n_events"))
+    # missing = events of the key that declare the field required, minus those
+    # carrying it non-null; summed by union and grouping so that the NULL
+    # reported version stays one group (an equi-join would drop it).
+    required = F.broadcast(decl.where("required").select("topic", "_checked", "field"))
+    expected = totals.join(required, ["topic", "_checked"]).select(
+        "topic", "schema_version", "field", F.col("n").alias("n_events"))
+    carried = present.join(required, ["topic", "_checked", "field"]).select(
+        "topic", "schema_version", "field", (-F.col("n")).alias("n_events"))
+    missing = (expected.unionByName(carried)
                .groupBy("topic", "schema_version", "field").agg(F.sum("n_events").alias("n_events"))
                .withColumn("status", F.lit("missing")))
     out = added.unionByName(retyped).unionByName(missing)
