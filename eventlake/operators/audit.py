@@ -137,3 +137,33 @@ FROM (SELECT *, json_extract_string(value, '$.event_id') AS event_id FROM bronze
 WHERE event_id <> ''
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+def _quarantine_sql() -> str:
+    from eventlake.operators.routing import instant_sql
+    return f"""
+SELECT topic, date, hour, file_name, value,
+  CASE WHEN NOT {_IS_OBJECT_SQL} THEN 'not_object' ELSE 'bad_time' END AS reason
+FROM bronze_lines
+WHERE NOT {_IS_OBJECT_SQL} OR {instant_sql('value')} IS NULL
+"""
+
+
+def _gold_silver_sql() -> str:
+    from eventlake.operators import gold
+    from eventlake.operators.silver import SILVER_EVENTS_SQL
+    return f"""
+WITH s AS (SELECT topic, date, CAST(count(*) AS BIGINT) AS silver_rows
+           FROM ({SILVER_EVENTS_SQL}) GROUP BY ALL),
+g AS (SELECT 'order-events' AS topic, date, total_orders AS n FROM ({gold.ORDERS_DAILY_SUMMARY_SQL})
+      UNION ALL SELECT 'payment-events', date, total_payments FROM ({gold.PAYMENT_DAILY_SUMMARY_SQL})
+      UNION ALL SELECT 'user-events', date, sum(total_events)
+                FROM ({gold.USER_DAILY_ACTIVITY_SUMMARY_SQL}) GROUP BY date)
+SELECT s.topic, s.date, s.silver_rows, CAST(coalesce(g.n, 0) AS BIGINT) AS gold_count,
+  s.silver_rows = coalesce(g.n, 0) AS matches
+FROM s LEFT JOIN g ON s.topic = g.topic AND s.date IS NOT DISTINCT FROM g.date
+"""
+
+
+BAD_MESSAGE_QUARANTINE_SQL = _quarantine_sql()
+GOLD_SILVER_RECONCILIATION_SQL = _gold_silver_sql()

@@ -189,3 +189,33 @@ FROM (SELECT *, {instant_sql('value')} AS t FROM topic_messages)
 WHERE t IS NOT NULL AND CAST(t AS DATE) < CAST(msg_time AS DATE)
 GROUP BY ALL
 """
+
+REROUTED_LINES_SQL = f"""
+SELECT topic, own_date AS date, own_hour AS hour, value
+FROM (SELECT *, {_labels_sql('value')} FROM bronze_lines)
+"""
+ARCHIVED_MESSAGES_SQL = f"""
+SELECT topic, own_date AS date, own_hour AS hour, line AS value
+FROM (SELECT topic, {_ONE_LINE} AS line, {_labels_sql(_ONE_LINE)} FROM topic_messages
+      WHERE value IS NOT NULL)
+"""
+ARCHIVE_FOLDER_TOTALS_SQL = f"""
+SELECT topic, date, hour, CAST(count(*) AS BIGINT) AS lines,
+  CAST(sum(CASE WHEN coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)
+           THEN 1 ELSE 0 END) AS BIGINT) AS json_objects
+FROM ({ARCHIVED_MESSAGES_SQL}) GROUP BY ALL
+"""
+EVENT_TIME_TEXT_SQL = """
+SELECT topic, msg_partition, msg_offset,
+  CASE WHEN coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) THEN
+    CASE json_type(value, '$.event_time')
+      WHEN 'VARCHAR' THEN json_extract_string(value, '$.event_time')
+      WHEN 'NULL' THEN NULL
+      ELSE CAST(json_extract(value, '$.event_time') AS VARCHAR) END
+  END AS event_time_text
+FROM topic_messages
+"""
+TOPIC_MESSAGES_SQL = """
+SELECT topic, msg_partition, msg_offset, value FROM topic_messages
+WHERE topic IN ('order-events', 'payment-events', 'user-events')
+"""

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
 from eventlake import schemas
 from eventlake.functions import field, is_object, iso_instant, parse, utc_date, utc_hour
@@ -118,15 +118,17 @@ def _sql_kind(dt: DataType) -> str:
     return schemas.type_name(dt).split("(")[0]
 
 
-def _silver_sql() -> str:
+def silver_sql(source: str = "bronze_lines", extra_fields=()) -> str:
+    """DuckDB statement giving the silver rows of a (topic, value) relation."""
     cols = [f"{_sql_field(n, _sql_kind(t))} AS {n}" for n, t in schemas.ENVELOPE]
     for n, t, topics in schemas.PAYLOAD:
         tl = ", ".join(f"'{x}'" for x in topics)
         cols.append(f"CASE WHEN topic IN ({tl}) THEN {_sql_field(n, _sql_kind(t))} END AS {n}")
+    cols += [f"{_sql_field(n, _sql_kind(t))} AS {n}" for n, t in extra_fields]
     body = ",\n    ".join(cols)
     return f"""
 WITH objects AS (
-  SELECT topic, value FROM bronze_lines
+  SELECT topic, value FROM {source}
   WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
 ), typed AS (
   SELECT
@@ -157,8 +159,24 @@ FROM utc
 """
 
 
-# DuckDB statement over a `bronze_lines` view giving the silver rows.
-SILVER_EVENTS_SQL = _silver_sql()
+def _topic_fields_sql(topic: str) -> str:
+    fields = list(schemas.ENVELOPE) + list(schemas.TOPIC_FIELDS[topic])
+    cols = ", ".join(f"{_sql_field(n, _sql_kind(t))} AS {n}" for n, t in fields)
+    return (f"SELECT {cols}, date, hour FROM bronze_lines WHERE topic = '{topic}' AND "
+            f"CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END")
+
+
+# DuckDB statements over a `bronze_lines` view.
+SILVER_EVENTS_SQL = silver_sql()
+NORMALIZE_ORDERS_SQL = f"SELECT * EXCLUDE (date, hour) FROM ({SILVER_EVENTS_SQL}) WHERE topic = 'order-events'"
+NORMALIZE_PAYMENTS_SQL = f"SELECT * EXCLUDE (date, hour) FROM ({SILVER_EVENTS_SQL}) WHERE topic = 'payment-events'"
+NORMALIZE_USERS_SQL = f"SELECT * EXCLUDE (date, hour) FROM ({SILVER_EVENTS_SQL}) WHERE topic = 'user-events'"
+USER_EVENTS_SQL = f"SELECT * FROM ({SILVER_EVENTS_SQL}) WHERE topic = 'user-events'"
+PAYMENT_TOPIC_SCAN_SQL = _topic_fields_sql(schemas.PAYMENTS)
+SILVER_WITH_V2_FIELDS_SQL = silver_sql(extra_fields=(
+    ("coupon_code", StringType()), ("discount_amount", schemas.AMOUNT), ("app_version", StringType())))
+SILVER_MARCH_10_TO_12_SQL = (f"SELECT * FROM ({SILVER_EVENTS_SQL}) "
+                             f"WHERE date BETWEEN DATE '2026-03-10' AND DATE '2026-03-12'")
 
 
 def scan_topic(lines: DataFrame, topic: str) -> DataFrame:

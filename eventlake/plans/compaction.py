@@ -73,3 +73,13 @@ def compact(lines: DataFrame, target_root: str, target_lines: int) -> DataFrame:
              .groupBy(*FOLDER).agg(F.count_distinct("file_path").alias("files_after")))
     return before.join(after, FOLDER).select(
         *FOLDER, "lines", "files_before", "files_after")
+
+
+# DuckDB statement over a `bronze_lines` view: the compaction report for a
+# target of 100,000 lines a file.
+COMPACTION_REPORT_SQL = """
+SELECT topic, date, hour, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(DISTINCT file_name) AS BIGINT) AS files_before,
+  CAST(ceil(count(*) / 100000.0) AS BIGINT) AS files_after
+FROM bronze_lines GROUP BY ALL
+"""

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas
+from eventlake.operators import gold as gold_ops
 from eventlake.operators.gold import GOLD_BUILDERS
-from eventlake.operators.silver import silver_events
+from eventlake.operators.silver import SILVER_EVENTS_SQL, silver_events
 from eventlake.sinks.layers import has_data, register_table, write_layer
 from eventlake.sources.layers import read_layer
 
@@ -146,3 +147,25 @@ def gold_rows(spark: SparkSession, root: str) -> DataFrame:
 def tables_present(spark: SparkSession, root: str) -> dict[str, bool]:
     names = [SILVER, *schemas.GOLD_TABLES]
     return {name: has_data(spark, layer_path(root, name)) for name in names}
+
+
+def _layer_rows_sql(silver: str) -> str:
+    selects = {
+        "orders_daily_summary": gold_ops.ORDERS_SELECT,
+        "payment_daily_summary": gold_ops.PAYMENTS_SELECT,
+        "user_daily_activity_summary": gold_ops.USERS_SELECT,
+    }
+    parts = [f"SELECT 'silver_events' AS layer, date, hour, CAST(count(*) AS BIGINT) AS rows "
+             f"FROM ({silver}) GROUP BY date, hour"]
+    for name, select in selects.items():
+        parts.append(f"SELECT '{name}' AS layer, date, CAST(NULL AS INTEGER) AS hour, "
+                     f"CAST(count(*) AS BIGINT) AS rows "
+                     f"FROM ({gold_ops._over_silver(select, silver)}) GROUP BY date")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statements over a `bronze_lines` view: rows per partition of a lake
+# built from every line, and rows per gold table and date.
+LAKE_PARTITION_ROWS_SQL = _layer_rows_sql(SILVER_EVENTS_SQL)
+GOLD_TABLE_ROWS_SQL = (f"SELECT layer, date, rows FROM ({LAKE_PARTITION_ROWS_SQL}) "
+                       f"WHERE layer <> 'silver_events'")

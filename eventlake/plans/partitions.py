@@ -19,3 +19,19 @@ def list_partitions(bronze: DataFrame, silver: DataFrame) -> DataFrame:
             .unionByName(s.select(F.lit("silver").alias("layer"), F.lit(None).cast("string").alias("topic"),
                                   F.col("date").cast("string").alias("date"),
                                   F.col("hour").cast("string").alias("hour"), "rows")))
+
+
+def _partitions_sql() -> str:
+    from eventlake.operators.silver import SILVER_EVENTS_SQL
+    return f"""
+SELECT 'bronze' AS layer, topic, date, hour, CAST(count(*) AS BIGINT) AS rows
+FROM bronze_lines GROUP BY ALL
+UNION ALL
+SELECT 'silver', CAST(NULL AS VARCHAR), CAST(date AS VARCHAR), CAST(hour AS VARCHAR),
+  CAST(count(*) AS BIGINT)
+FROM ({SILVER_EVENTS_SQL}) GROUP BY date, hour
+"""
+
+
+# DuckDB statement over a `bronze_lines` view listing bronze and silver partitions.
+PARTITIONS_SQL = _partitions_sql()
