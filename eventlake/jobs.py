@@ -81,10 +81,8 @@ def orders_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dashboard: daily revenue with order amounts beside it."""
-    silver = silver_events(spark, tables_dir)
-    return dashboards.revenue_trend(gold.orders_daily_summary(silver),
-                                    gold.payment_daily_summary(silver))
+    """Dashboard: daily revenue with order amounts beside it (one pass over the archive)."""
+    return dashboards.revenue_trend_from_silver(silver_events(spark, tables_dir))
 
 
 def payment_success_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,25 @@ def revenue_trend(orders_gold: DataFrame, payments_gold: DataFrame) -> DataFrame
             .orderBy(F.col("date").asc_nulls_last()))
 
 
+def revenue_trend_from_silver(silver: DataFrame) -> DataFrame:
+    """revenue_trend computed straight from silver in one pass.
+
+    The same result as building both gold tables and combining them, but
+    the archive is scanned and parsed once: one aggregation by date over
+    order and payment events gives both sums.
+    """
+    zero = F.lit(0).cast(schemas.SUM_AMOUNT)
+    topic = F.col("topic")
+    success = (topic == schemas.PAYMENTS) & F.coalesce(F.col("payment_status") == "SUCCESS", F.lit(False))
+    rows = silver.where(topic.isin(schemas.ORDERS, schemas.PAYMENTS))
+    return (rows.groupBy("date")
+            .agg(F.coalesce(F.sum(F.when(success, F.col("payment_amount"))), zero)
+                 .cast(schemas.SUM_AMOUNT).alias("revenue"),
+                 F.coalesce(F.sum(F.when(topic == schemas.ORDERS, F.col("order_amount"))), zero)
+                 .cast(schemas.SUM_AMOUNT).alias("order_amount"))
+            .orderBy(F.col("date").asc_nulls_last()))
+
+
 def payment_success_ratio(payments_gold: DataFrame) -> DataFrame:
     """Daily success and failure rates over settled (successful + failed) payments.
 

@@ -76,3 +76,11 @@ def test_dashboards(silver):
     assert ratio.success_to_failure == pytest.approx(2.0)
     (metrics,) = dashboards.user_activity_metrics(ug).collect()
     assert (metrics.active_users, metrics.total_events) == (3, 5)
+
+
+def test_revenue_trend_one_pass_equals_gold_based(spark, small_dir):
+    from eventlake.sources import tables
+    silver = silver_events(tables.bronze_lines(spark, small_dir))
+    both = dashboards.revenue_trend(gold.orders_daily_summary(silver), gold.payment_daily_summary(silver))
+    one = dashboards.revenue_trend_from_silver(silver)
+    assert both.collect() == one.collect()
