@@ -29,6 +29,7 @@ from eventlake.functions import (
     type_name,
 )
 from eventlake.operators.silver import EVENT, json_objects, with_event
+from eventlake.session import shared_root
 
 # A registry this size is still a schema, not data; larger ones are refused.
 MAX_DECLARED_FIELDS = 100_000
@@ -121,7 +122,11 @@ def schema_drift(lines: DataFrame, declared: Declared) -> DataFrame:
                               checked.alias("_checked"), EVENT)
 
     keys = ["topic", "schema_version", "_checked"]
-    counts = member_counts(events, keys, with_events=True)
+    # The aggregate is small (keys x fields x types); it is materialised once
+    # in the shared checkpoint folder so the branches below never re-read
+    # and re-parse the archive.
+    shared_root(lines.sparkSession)
+    counts = member_counts(events, keys, with_events=True).checkpoint()
     totals = counts.where(F.col("field").isNull()).select(*keys, "n")
     present = (counts.where(F.col("field").isNotNull())
                .select(*keys, "field", family_of(F.col("type")).alias("type"), "n")
