@@ -19,7 +19,8 @@ from eventlake.operators import schema as schema_ops
 from eventlake.operators.silver import normalize, of_topic, scan_topic
 from eventlake.operators.silver import silver_events as _silver_events
 from eventlake.plans import compaction, lake, partitions
-from eventlake.sinks.bronze import BRONZE_PARTITIONS, folder_files, read_bronze, write_bronze
+from eventlake.sinks.bronze import BRONZE_PARTITIONS, write_bronze
+from eventlake.sources.bronze import folder_files, read_bronze
 from eventlake.sinks.layers import register_table
 from eventlake.sinks.publish import publish
 from eventlake.sources import tables

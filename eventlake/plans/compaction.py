@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.sinks.bronze import BRONZE_PARTITIONS, read_bronze
+from eventlake.sinks.bronze import BRONZE_PARTITIONS
+from eventlake.sources.bronze import read_bronze
 
 FOLDER = list(BRONZE_PARTITIONS)
 

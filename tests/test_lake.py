@@ -100,7 +100,7 @@ def test_compaction_law(spark, lines, target):
         assert r.files_after == math.ceil(r.lines / target)
         if target >= 3:
             assert r.files_after <= r.files_before or r.lines > target * r.files_before
-    from eventlake.sinks.bronze import read_bronze
+    from eventlake.sources.bronze import read_bronze
     after = read_bronze(spark, root).select("topic", "date", "hour", "value")
     before = lines.select("topic", "date", "hour", "value")
     assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0

@@ -11,7 +11,7 @@ from eventlake.operators import gold
 from eventlake.operators.routing import bronze_rows
 from eventlake.operators.silver import silver_events
 from eventlake.operators.routing import one_line
-from eventlake.sinks.bronze import folder_files, read_bronze
+from eventlake.sources.bronze import folder_files, read_bronze
 from eventlake.sources import tables
 from eventlake.sources.layers import read_layer
 from eventlake.streaming.ingest import ingest_bronze, stream_gold, stream_silver
