@@ -33,12 +33,19 @@ def time_field(topic: Column) -> Column:
     return out
 
 
+def _uuid_from(key: Column, salt: str) -> Column:
+    """A UUID-shaped id derived from a key: the same key always gives the same id."""
+    h = F.sha2(F.concat_ws("|", F.lit(salt), key), 256)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
 def _json_string(text: Column) -> Column:
     """A plain string (ids, ISO times: no quotes or escapes) as a VARIANT string."""
     return F.parse_json(F.concat(F.lit('"'), text, F.lit('"')))
 
 
-def restamp(messages: DataFrame, now: dt.datetime) -> DataFrame:
+def restamp(messages: DataFrame, now: dt.datetime, id_cols: list[str] | None = None) -> DataFrame:
     """Re-key and re-time JSON-object messages for replay.
 
     event_id becomes the topic's first three letters, '-' and a random
@@ -46,14 +53,24 @@ def restamp(messages: DataFrame, now: dt.datetime) -> DataFrame:
     own time field (created_at, processed_at, registered_at) the given
     instant as ISO-8601 UTC text. value is the compact JSON of the event with
     those four fields set and everything else kept.
+
+    With `id_cols` (columns that identify a message, such as topic,
+    msg_partition and msg_offset) the ids are derived from those columns and
+    the time instead of drawn at random, so replaying the same messages at
+    the same time gives the same ids.
     """
     parsed = with_event(messages)
     objects = parsed.where(is_object(F.col("value"), F.col(EVENT)))
     topic = F.col("topic")
+    if id_cols:
+        key = F.concat_ws("|", *[F.col(c).cast("string") for c in id_cols], F.lit(now.isoformat()))
+        event_uuid, trace_uuid = _uuid_from(key, "event"), _uuid_from(key, "trace")
+    else:
+        event_uuid, trace_uuid = F.expr("uuid()"), F.expr("uuid()")
     stamped = objects.select(
         "*",
-        F.concat(F.substring(topic, 1, 3), F.lit("-"), F.expr("uuid()")).alias("event_id"),
-        F.concat(F.lit("trace-"), F.expr("uuid()")).alias("trace_id"),
+        F.concat(F.substring(topic, 1, 3), F.lit("-"), event_uuid).alias("event_id"),
+        F.concat(F.lit("trace-"), trace_uuid).alias("trace_id"),
         iso_format(_instant(now)).alias("event_time"),
         time_field(topic).alias("changed_time_field"),
     )
@@ -71,9 +88,9 @@ def restamp(messages: DataFrame, now: dt.datetime) -> DataFrame:
                           "event_time", "changed_time_field", value.alias("value"))
 
 
-def replay_messages(messages: DataFrame, now: dt.datetime) -> DataFrame:
+def replay_messages(messages: DataFrame, now: dt.datetime, id_cols: list[str] | None = None) -> DataFrame:
     """Archived events as new (topic, value) traffic, one per JSON-object message."""
-    return restamp(messages, now).select("topic", "value")
+    return restamp(messages, now, id_cols).select("topic", "value")
 
 
 def encode_silver(silver: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake import schemas
 from eventlake.functions import is_object
-from eventlake.operators.routing import bronze_rows, one_line
+from eventlake.operators.routing import bronze_rows, one_line, route
 from eventlake.operators.silver import EVENT, silver_events, with_event
 from eventlake.sinks.bronze import BRONZE_PARTITIONS
 from eventlake.sinks.layers import write_layer
@@ -41,6 +41,22 @@ def by_folder(rows: DataFrame, writers_per_folder: int) -> DataFrame:
     return rows.repartition(*[F.col(c) for c in BRONZE_PARTITIONS], salt)
 
 
+INGEST_METRICS = "archived"
+
+
+def observed_rows(messages: DataFrame) -> DataFrame:
+    """Archive rows with per-batch metrics attached.
+
+    Each batch reports, under the name "archived" in the query's progress,
+    how many lines it wrote and how many of them are JSON objects, computed
+    on the rows as they pass (no extra job).
+    """
+    routed = route(messages.where(F.col("value").isNotNull()))
+    watched = routed.observe(INGEST_METRICS, F.count(F.lit(1)).alias("lines"),
+                             F.count_if(F.col("_is_object")).alias("json_objects"))
+    return watched.select(one_line(F.col("value")).alias("value"), *BRONZE_PARTITIONS)
+
+
 def ingest_bronze(messages: DataFrame, root: str, checkpoint: str, trigger: dict = CATCH_UP,
                   max_records: int | None = None, name: str | None = None,
                   writers_per_folder: int = 4) -> StreamingQuery:
@@ -49,7 +65,7 @@ def ingest_bronze(messages: DataFrame, root: str, checkpoint: str, trigger: dict
     Each message is routed on its own; the line is its text with CR and LF
     replaced by spaces. With `max_records`, no file holds more lines.
     """
-    rows = by_folder(bronze_rows(messages).select("value", *BRONZE_PARTITIONS), writers_per_folder)
+    rows = by_folder(observed_rows(messages), writers_per_folder)
     writer = (rows.writeStream.format("text")
               .partitionBy(*BRONZE_PARTITIONS)
               .option("checkpointLocation", checkpoint)

@@ -65,3 +65,13 @@ def test_approx_active_users_within_bound(spark, data_dir, scale):
     assert approx.keys() == exact.keys()
     for d, n in exact.items():
         assert abs(approx[d] - n) <= max(2, 0.05 * n)
+
+
+def test_keyed_ids_repeat(spark, messages):
+    keys = ["topic", "msg_partition", "msg_offset"]
+    a = {(r.topic, r.msg_partition, r.msg_offset): (r.event_id, r.trace_id)
+         for r in replay.restamp(messages, NOW, keys).collect()}
+    b = {(r.topic, r.msg_partition, r.msg_offset): (r.event_id, r.trace_id)
+         for r in replay.restamp(messages, NOW, keys).collect()}
+    assert a == b and len({v[0] for v in a.values()}) == len(a)
+    assert all(re.fullmatch("[a-z]{3}-" + UUID, e) for e, _ in a.values())

@@ -72,3 +72,12 @@ def test_gold_stream_equals_batch(spark, messages, small_dir, table):
     batch = gold.GOLD_BUILDERS[table](
         silver_events(messages.select("topic", one_line(F.col("value")).alias("value"))))
     assert _same(got, batch.select(*schemas.GOLD_TABLES[table].fieldNames()))
+
+
+def test_ingest_reports_batch_metrics(spark, messages, source):
+    root = tempfile.mkdtemp(prefix="observed-")
+    query = ingest_bronze(source, root + "/data", root + "/ckpt")
+    query.awaitTermination()
+    reported = [p["observedMetrics"]["archived"] for p in query.recentProgress
+                if p.get("observedMetrics", {}).get("archived")]
+    assert sum(m["lines"] for m in reported) == messages.where("value IS NOT NULL").count()
