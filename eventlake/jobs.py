@@ -138,8 +138,16 @@ def bronze_silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def gold_silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold daily totals against silver row counts per topic and date."""
-    silver = silver_events(spark, tables_dir)
+    """Gold daily totals against silver row counts per topic and date.
+
+    The archive is parsed once: the few silver columns that the gold tables
+    and the counts read are materialised with checkpoint() in the shared
+    folder, and the four aggregations read that narrow copy.
+    """
+    session.shared_root(spark)
+    needed = ["topic", "date", "user_id", "event_type", "device_type", "order_status",
+              "order_amount", "payment_status", "payment_amount"]
+    silver = silver_events(spark, tables_dir).select(*needed).checkpoint()
     return audit.gold_silver_reconciliation(
         silver, gold.orders_daily_summary(silver), gold.payment_daily_summary(silver),
         gold.user_daily_activity_summary(silver))

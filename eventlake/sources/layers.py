@@ -4,25 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.sinks.layers import has_data
-
 
 def read_layer(spark: SparkSession, path: str, schema: StructType,
                dates: tuple[dt.date | str, dt.date | str] | None = None) -> DataFrame:
     """Read a layer with its declared schema, optionally for an inclusive date range.
 
     The range becomes a partition filter, so only folders inside it are
-    listed and read; rows with a NULL date fall outside every range. A
-    location with no data files yet reads as an empty table of the schema.
+    read; rows with a NULL date fall outside every range. A location with
+    no data files yet, or none at all, reads as an empty table of the schema.
     """
-    if not has_data(spark, path):
-        df = spark.createDataFrame([], schema)
-    else:
+    try:
         df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        # Nothing written at the location yet: an empty table of the schema.
+        df = spark.createDataFrame([], schema)
     if dates is not None:
         lo, hi = (F.lit(d).cast("date") for d in dates)
         df = df.where(F.col("date").between(lo, hi))
