@@ -36,6 +36,7 @@ def _messages(spark, values):
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/New_York"])
 def test_routing_ignores_session_zone(spark, zone):
+    # Made-up messages, some deliberately broken, for the test.
     values = ['{"event_time": "%s"}' % t for t, _, _ in TIMES]
     values += ['{"event_time": 1709629200}', '{"event_time": null}', "{}", '{"a":1', "[1]", "null"]
     expected = [(d, h) for _, d, h in TIMES] + [("unknown", "unknown")] * 6
@@ -59,6 +60,7 @@ def _silver(spark, topic, values):
 
 
 def test_typed_fields(spark):
+    # Made-up events with mistyped fields, for the test.
     values = [
         '{"order_items_count": "2", "order_amount": "12.50", "currency": 5}',
         '{"order_items_count": 2, "order_amount": 1.005, "currency": " inr"}',
@@ -70,6 +72,7 @@ def test_typed_fields(spark):
 
 
 def test_non_objects_give_no_silver_row(spark):
+    # Made-up lines that are deliberately not JSON objects, plus two that are.
     values = ["", "   ", '{"a":1', "[1, 2]", "null", '"ping"', "{'a': 1}", "{}", '  {"a": 1}  ']
     assert _silver(spark, "user-events", values).count() == 2
 
@@ -80,6 +83,7 @@ def test_other_topics_fields_stay_null(spark):
 
 
 def test_null_groups_and_zero_sums(spark):
+    # Made-up events with NULL and odd keys, for the test.
     users = _silver(spark, "user-events", [
         '{"event_type": "USER_LOGIN"}',
         '{"event_type": "user_login", "user_id": "U1", "device_type": null}',
