@@ -25,7 +25,7 @@ from eventlake import schemas
 from eventlake.operators import gold as gold_ops
 from eventlake.operators.gold import GOLD_BUILDERS
 from eventlake.operators.silver import SILVER_EVENTS_SQL, silver_events
-from eventlake.sinks.layers import has_data, register_table, write_layer
+from eventlake.sinks.layers import register_table, write_layer
 from eventlake.sources.layers import read_layer
 
 SILVER = "silver_events"
@@ -144,11 +144,6 @@ def gold_rows(spark: SparkSession, root: str) -> DataFrame:
     return layer_rows(spark, root).where(F.col("layer") != SILVER).select("layer", "date", "rows")
 
 
-def tables_present(spark: SparkSession, root: str) -> dict[str, bool]:
-    names = [SILVER, *schemas.GOLD_TABLES]
-    return {name: has_data(spark, layer_path(root, name)) for name in names}
-
-
 def _layer_rows_sql(silver: str) -> str:
     selects = {
         "orders_daily_summary": gold_ops.ORDERS_SELECT,

@@ -159,9 +159,6 @@ TOPIC_SCHEMAS = _struct([
 BRONZE_FOLDER = _struct([("value", StringType()), ("topic", StringType()),
                          ("date", StringType()), ("hour", StringType())])
 
-LAYER_ROWS = _struct([("layer", StringType()), ("date", DateType()),
-                      ("hour", IntegerType()), ("rows", LongType())])
-
 
 def type_name(dt: DataType) -> str:
     """The declared-type spelling used by topic schemas."""
