@@ -8,7 +8,8 @@ A lake lives under one root folder:
     <root>/user_daily_activity_summary/date=…/part-*.parquet
 
 Gold is always computed from silver as written, read back from its
-location, so the two layers cannot disagree. A refresh recomputes whole
+location, so the two layers cannot disagree; one small daily rollup of
+silver feeds all three gold tables. A refresh recomputes whole
 dates (the NULL date being one more date) and replaces only their
 partitions, so repeating it changes nothing and other dates keep their files.
 """
@@ -22,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas
+from eventlake.session import shared_root
 from eventlake.operators import gold as gold_ops
-from eventlake.operators.gold import GOLD_BUILDERS
 from eventlake.operators.silver import SILVER_EVENTS_SQL, silver_events
 from eventlake.sinks.layers import register_table, write_layer
 from eventlake.sources.layers import read_layer
@@ -64,10 +65,12 @@ def write_gold(spark: SparkSession, root: str, mode: str = "overwrite",
     silver = read_silver(spark, root)
     if dates is not None:
         silver = silver.where(_in_dates(dates))
-    written = {}
-    for name, build in GOLD_BUILDERS.items():
-        written[name] = write_layer(build(silver), layer_path(root, name), GOLD_PARTITIONS, mode)
-    return written
+    # One scan of silver feeds all three tables: the rollup is small and is
+    # materialised once in the shared checkpoint folder.
+    shared_root(spark)
+    tables = gold_ops.gold_from_rollup(gold_ops.daily_rollup(silver).checkpoint())
+    return {name: write_layer(df, layer_path(root, name), GOLD_PARTITIONS, mode)
+            for name, df in tables.items()}
 
 
 def register_lake(spark: SparkSession, root: str, database: str) -> None:

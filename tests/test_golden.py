@@ -84,3 +84,16 @@ def test_revenue_trend_one_pass_equals_gold_based(spark, small_dir):
     both = dashboards.revenue_trend(gold.orders_daily_summary(silver), gold.payment_daily_summary(silver))
     one = dashboards.revenue_trend_from_silver(silver)
     assert both.collect() == one.collect()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_gold_from_rollup_equals_direct(spark, data_dir, scale):
+    import os
+    from eventlake.sources import tables
+    silver = silver_events(tables.bronze_lines(spark, os.path.join(data_dir, scale)))
+    rolled = gold.gold_from_rollup(gold.daily_rollup(silver))
+    for name, build in gold.GOLD_BUILDERS.items():
+        direct = build(silver)
+        assert [(f.name, f.dataType) for f in rolled[name].schema] == \
+               [(f.name, f.dataType) for f in direct.schema]
+        assert rolled[name].exceptAll(direct).count() == 0 and direct.exceptAll(rolled[name]).count() == 0
