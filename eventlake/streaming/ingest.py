@@ -29,43 +29,51 @@ CATCH_UP = {"availableNow": True}
 TIMED_FLUSH = {"processingTime": "20 seconds"}
 
 
-def by_folder(rows: DataFrame, writers_per_folder: int) -> DataFrame:
-    """Group a micro-batch's rows by folder before writing.
-
-    Each folder is written by at most `writers_per_folder` tasks (a salt from
-    the line's hash), so a batch makes few files per folder while a hot
-    folder is still split across several writers. Adaptive execution does
-    not run inside streaming batches, so the split is explicit.
+def by_folder(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Range-partition a micro-batch's rows by folder before writing.
+
+    The range key is the folder followed by a hash of the line, and range
+    bounds come from a sample of the batch: a small folder falls inside one
+    range and gets one file, while a hot folder (in a live stream, the
+    current hour holds most of a batch) spans many ranges and is written by
+    as many tasks. Adaptive execution does not run inside streaming batches,
+    so this sampling does its job; its price is one extra pass over each
+    batch to draw the sample.
     """
-    salt = F.pmod(F.xxhash64("value"), F.lit(writers_per_folder))
-    return rows.repartition(*[F.col(c) for c in BRONZE_PARTITIONS], salt)
+    keys = [F.col(c) for c in BRONZE_PARTITIONS] + [F.xxhash64("value")]
+    if partitions:
+        return rows.repartitionByRange(int(partitions), *keys)
+    return rows.repartitionByRange(*keys)
 
 
 INGEST_METRICS = "archived"
 
 
-def observed_rows(messages: DataFrame) -> DataFrame:
-    """Archive rows with per-batch metrics attached.
+def archive_rows(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Archive rows grouped by folder, with per-batch metrics attached.
 
     Each batch reports, under the name "archived" in the query's progress,
-    how many lines it wrote and how many of them are JSON objects, computed
-    on the rows as they pass (no extra job).
+    how many lines it wrote and how many of them are JSON objects. The
+    metrics sit above the exchange, so the sampling pass of the range
+    partitioning is not counted.
     """
     routed = route(messages.where(F.col("value").isNotNull()))
-    watched = routed.observe(INGEST_METRICS, F.count(F.lit(1)).alias("lines"),
-                             F.count_if(F.col("_is_object")).alias("json_objects"))
-    return watched.select(one_line(F.col("value")).alias("value"), *BRONZE_PARTITIONS)
+    rows = routed.select(one_line(F.col("value")).alias("value"), *BRONZE_PARTITIONS, "_is_object")
+    watched = by_folder(rows, partitions).observe(
+        INGEST_METRICS, F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_is_object")).alias("json_objects"))
+    return watched.select("value", *BRONZE_PARTITIONS)
 
 
 def ingest_bronze(messages: DataFrame, root: str, checkpoint: str, trigger: dict = CATCH_UP,
                   max_records: int | None = None, name: str | None = None,
-                  writers_per_folder: int = 4) -> StreamingQuery:
+                  partitions: int | None = None) -> StreamingQuery:
     """Archive every message as one line under the folder of its own event time.
 
     Each message is routed on its own; the line is its text with CR and LF
     replaced by spaces. With `max_records`, no file holds more lines.
     """
-    rows = by_folder(observed_rows(messages), writers_per_folder)
+    rows = archive_rows(messages, partitions)
     writer = (rows.writeStream.format("text")
               .partitionBy(*BRONZE_PARTITIONS)
               .option("checkpointLocation", checkpoint)
