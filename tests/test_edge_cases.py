@@ -105,3 +105,12 @@ def test_empty_topic_gives_empty_gold_with_schema(spark):
     empty = _silver(spark, "user-events", ["{}"]).where(F.lit(False))
     out = gold.orders_daily_summary(empty)
     assert out.count() == 0 and out.schema.fieldNames() == schemas.ORDERS_GOLD.fieldNames()
+
+
+def test_archive_line_replaces_each_cr_and_lf(spark):
+    from eventlake.operators.routing import bronze_rows
+    # Made-up message printed over several lines, for the test.
+    value = '{"event_time": "2024-03-05T09:00:00Z",\r\n"a":\n1}'
+    (row,) = bronze_rows(_messages(spark, [value])).collect()
+    assert row.value == '{"event_time": "2024-03-05T09:00:00Z",  "a": 1}'
+    assert (row.date, row.hour) == ("2024-03-05", "09")
