@@ -147,7 +147,8 @@ def instant_sql(value: str) -> str:
     zone = f"regexp_extract({et}, '(Z|[+-]\\d{{2}}:\\d{{2}})$')"
     frac = f"regexp_extract({et}, '\\.(\\d+)', 1)"
     offset = (f"(CASE WHEN {zone} = 'Z' THEN 0 "
-              f"WHEN CAST(substr({zone}, 2, 2) AS INTEGER) <= 18 AND CAST(substr({zone}, 5, 2) AS INTEGER) < 60 "
+              f"WHEN CAST(substr({zone}, 5, 2) AS INTEGER) < 60 AND CAST(substr({zone}, 2, 2) AS INTEGER) * 60 "
+              f"+ CAST(substr({zone}, 5, 2) AS INTEGER) <= 1080 "
               f"THEN (CASE WHEN left({zone}, 1) = '-' THEN -1 ELSE 1 END) * "
               f"(CAST(substr({zone}, 2, 2) AS INTEGER) * 60 + CAST(substr({zone}, 5, 2) AS INTEGER)) END)")
     micros = f"(CASE WHEN {frac} = '' THEN 0 ELSE CAST(rpad(left({frac}, 6), 6, '0') AS BIGINT) END)"

@@ -145,8 +145,8 @@ WITH objects AS (
 ), utc AS (
   SELECT *,
     CASE WHEN _zone = 'Z' THEN 0
-         WHEN _zone <> '' AND CAST(substr(_zone, 2, 2) AS INTEGER) <= 18
-              AND CAST(substr(_zone, 5, 2) AS INTEGER) < 60
+         WHEN _zone <> '' AND CAST(substr(_zone, 5, 2) AS INTEGER) < 60
+              AND CAST(substr(_zone, 2, 2) AS INTEGER) * 60 + CAST(substr(_zone, 5, 2) AS INTEGER) <= 1080
          THEN (CASE WHEN left(_zone, 1) = '-' THEN -1 ELSE 1 END)
               * (CAST(substr(_zone, 2, 2) AS INTEGER) * 60 + CAST(substr(_zone, 5, 2) AS INTEGER))
     END AS _offset_min
