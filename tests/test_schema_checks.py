@@ -145,3 +145,25 @@ def test_validation(spark, tables_dir):
     for r in got:
         assert r.problems == want[(r.topic, r.msg_partition, r.msg_offset)], r
         assert r.valid == (not r.problems)
+
+
+def test_drift_on_undeclared_topic_and_quoted_version(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    declared = schema_ops.Declared.load(tables.topic_schemas(spark, tables_dir))
+    # Made-up events: one on a topic with no declared schema, one whose
+    # schema_version is quoted text, one with a version nobody declared.
+    rows = [
+        ("refund-events", '{"refund_id": "R1", "amount": 5, "note": null}'),
+        ("order-events", '{"schema_version": "2", "event_id": "e1", "order_items_count": 1.5}'),
+        ("order-events", '{"schema_version": 7, "event_id": "e2"}'),
+    ]
+    lines = spark.createDataFrame(rows, "topic string, value string")
+    got = {(r.topic, r.schema_version, r.field, r.status): r.n_events
+           for r in schema_ops.schema_drift(lines, declared).collect()}
+    assert got[("refund-events", None, "refund_id", "added")] == 1
+    assert got[("refund-events", None, "amount", "added")] == 1
+    assert ("refund-events", None, "note", "added") not in got
+    assert got[("order-events", None, "schema_version", "retyped")] == 1
+    assert got[("order-events", None, "order_items_count", "retyped")] == 1
+    assert got[("order-events", None, "order_id", "missing")] == 2
+    assert not any(k[1] is not None for k in got)
