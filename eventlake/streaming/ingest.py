@@ -29,39 +29,45 @@ CATCH_UP = {"availableNow": True}
 TIMED_FLUSH = {"processingTime": "20 seconds"}
 
 
-def by_folder(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Range-partition a micro-batch's rows by folder before writing.
-
-    The range key is the folder followed by a hash of the line, and range
-    bounds come from a sample of the batch: a small folder falls inside one
-    range and gets one file, while a hot folder (in a live stream, the
-    current hour holds most of a batch) spans many ranges and is written by
-    as many tasks. Adaptive execution does not run inside streaming batches,
-    so this sampling does its job; its price is one extra pass over each
-    batch to draw the sample.
-    """
-    keys = [F.col(c) for c in BRONZE_PARTITIONS] + [F.xxhash64("value")]
-    if partitions:
-        return rows.repartitionByRange(int(partitions), *keys)
-    return rows.repartitionByRange(*keys)
+INGEST_METRICS = "archived"
 
+# A cheap guess at a message's folder hour, read from the raw text: the first
+# 13 characters (yyyy-MM-ddTHH) of a quoted top-level-looking event_time.
+_HOUR_HINT = r'"event_time"\s*:\s*"(\d{4}-\d{2}-\d{2}T\d{2})'
 
-INGEST_METRICS = "archived"
+
+def by_folder(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Range-partition a micro-batch's raw messages by their likely folder.
+
+    The range key is the topic, the event hour read cheaply from the raw
+    text, and a hash of the message; range bounds come from a sample of the
+    batch. A small folder falls inside one range and gets one file, while a
+    hot folder (in a live stream, the current hour holds most of a batch)
+    spans many ranges and is written by as many tasks. The key is only a
+    placement hint (the folder itself comes from the strict route after the
+    exchange), so the sampling pass reads text but parses no JSON. Adaptive
+    execution does not run inside streaming batches, hence the sampling.
+    """
+    hint = F.regexp_extract(F.col("value"), _HOUR_HINT, 1)
+    keys = [F.col("topic"), hint, F.xxhash64("value")]
+    if partitions:
+        return messages.repartitionByRange(int(partitions), *keys)
+    return messages.repartitionByRange(*keys)
 
 
 def archive_rows(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Archive rows grouped by folder, with per-batch metrics attached.
 
     Each batch reports, under the name "archived" in the query's progress,
-    how many lines it wrote and how many of them are JSON objects. The
-    metrics sit above the exchange, so the sampling pass of the range
-    partitioning is not counted.
+    how many lines it wrote and how many of them are JSON objects. Routing
+    and the metrics sit above the exchange, so each message is parsed once
+    and counted once.
     """
-    routed = route(messages.where(F.col("value").isNotNull()))
+    placed = by_folder(messages.where(F.col("value").isNotNull()), partitions)
+    routed = route(placed)
     rows = routed.select(one_line(F.col("value")).alias("value"), *BRONZE_PARTITIONS, "_is_object")
-    watched = by_folder(rows, partitions).observe(
-        INGEST_METRICS, F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("_is_object")).alias("json_objects"))
+    watched = rows.observe(INGEST_METRICS, F.count(F.lit(1)).alias("lines"),
+                           F.count_if(F.col("_is_object")).alias("json_objects"))
     return watched.select("value", *BRONZE_PARTITIONS)
 
 
