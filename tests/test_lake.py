@@ -104,3 +104,16 @@ def test_compaction_law(spark, lines, target):
     after = read_bronze(spark, root).select("topic", "date", "hour", "value")
     before = lines.select("topic", "date", "hour", "value")
     assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+
+
+def test_topic_scan_over_written_archive(spark, lines):
+    from eventlake.operators.silver import scan_topic
+    from eventlake.sinks.bronze import write_bronze
+    from eventlake.sources.bronze import read_bronze
+    root = _root() + "/bronze"
+    write_bronze(lines.select("topic", "date", "hour", "value"), root)
+    archive = read_bronze(spark, root)
+    assert archive.schema["hour"].dataType.simpleString() == "string"
+    from_files = scan_topic(archive, "payment-events")
+    from_table = scan_topic(lines, "payment-events")
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
