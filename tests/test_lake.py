@@ -117,3 +117,15 @@ def test_topic_scan_over_written_archive(spark, lines):
     from_files = scan_topic(archive, "payment-events")
     from_table = scan_topic(lines, "payment-events")
     assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
+
+
+def test_create_mode_treats_empty_folder_as_missing(spark, lines):
+    from eventlake.sinks.layers import has_data, write_layer
+    from eventlake.operators.silver import silver_events
+    root = _root()
+    path = os.path.join(root, "silver_events")
+    os.makedirs(path)
+    assert not has_data(spark, path)
+    assert write_layer(silver_events(lines), path, ("date", "hour"), "create")
+    assert has_data(spark, path)
+    assert not write_layer(silver_events(lines), path, ("date", "hour"), "create")
