@@ -129,3 +129,13 @@ def test_create_mode_treats_empty_folder_as_missing(spark, lines):
     assert write_layer(silver_events(lines), path, ("date", "hour"), "create")
     assert has_data(spark, path)
     assert not write_layer(silver_events(lines), path, ("date", "hour"), "create")
+
+
+def test_nothing_new_means_nothing_to_refresh(spark, lines):
+    latest = lines.agg(F.max("written_at").alias("t")).first().t
+    assert lake.refresh_dates(lines, latest).count() == 0
+    root = _root()
+    lake.build_lake(lines, root)
+    files = _files(root, "silver_events")
+    lake.refresh(lines, root, [])
+    assert _files(root, "silver_events") == files
