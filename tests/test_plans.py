@@ -50,3 +50,14 @@ def test_date_range_prunes_partitions(spark, small_dir):
 def test_gold_is_partial_then_final(spark, small_dir):
     plan = _plan(jobs.orders_daily_summary(spark, small_dir))
     assert "partial_count" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_archive_rows_parse_once_after_range_exchange(spark, small_dir):
+    from eventlake.streaming.ingest import archive_rows
+    plan = _plan(archive_rows(tables.topic_messages(spark, small_dir)))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange rangepartitioning" in line)
+    parses = [i for i, line in enumerate(lines) if "parseJson" in line]
+    # Plan text lists parents first: the parse must sit above (before) the exchange.
+    assert parses and all(i < exchange for i in parses)
+    assert not any("parseJson" in line for line in lines[exchange:])
