@@ -11,27 +11,39 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's `spark.checkpoint.dir`."""
-    root = spark.conf.get(SETTING, None) or spark.sparkContext.getConf().get(SETTING, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    """The shared folder named by the session's `spark.checkpoint.dir`.
+
+    Where the setting is absent, the context's own checkpoint folder serves;
+    in local mode, where every task runs on this machine, a new one is made.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(SETTING, None) or context.getConf().get(SETTING, None)
+    if not context.getCheckpointDir():
+        if not root and not context.master.startswith("local"):
             raise RuntimeError(
                 f"{SETTING} is not set: name a shared folder every executor can reach")
-        # In local mode every task runs on this machine, so a local folder is
-        # shared by all of them; it is set on the session for later jobs.
-        root = tempfile.mkdtemp(prefix="eventlake-")
-        spark.conf.set(SETTING, root)
-    # DataFrame.checkpoint() writes under the context's checkpoint folder.
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        # DataFrame.checkpoint() writes under the context's checkpoint folder.
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="eventlake-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/eventlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(rows: DataFrame, job: str) -> DataFrame:
+    """The rows as a Parquet table in the shared folder.
+
+    Later reads of it compute nothing anew and survive the loss of executors.
+    """
+    spark = rows.sparkSession
+    path = run_folder(spark, job)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
