@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import byte_bpe, hamming_search, mixing, ngram_join, pivot_index, sharding, token_counts
+from eventlake.llm import (
+    byte_bpe, hamming_search, mixing, ngram_join, pivot_index, secret_scan,
+    sharding, suffix_dedup, token_counts, toxicity,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +71,22 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that share 85 % of their runs of four words, by component."""
     return ngram_join.similar_documents(_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(documents, _table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold secrets."""
+    return secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that occur in several documents."""
+    return suffix_dedup.repeated_passages(_table(spark, tables_dir, "documents"), shortest=50)
