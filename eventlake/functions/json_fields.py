@@ -1,15 +1,16 @@
 """Column expressions over raw JSON event text.
 
-Every message is parsed once, strictly, into a VARIANT. Strict parsing
-rejects what is not JSON: truncated text, single-quoted pseudo-JSON and
-objects that repeat a key. Fields are then read by path and kept only when
+Every message is parsed strictly into a VARIANT. Strict parsing rejects what
+is not one JSON value: truncated text, single-quoted pseudo-JSON, and anything
+after the value, such as a second object. Of a repeated key, the last value
+counts. Fields are then read by path and kept only when
 their JSON type fits the column, so a quoted "2" never becomes an integer
 and a number never becomes a string.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StringType
 
@@ -30,8 +31,17 @@ _FAMILIES = (
 
 
 def parse(value: Column | str) -> Column:
-    """Strictly parse JSON text to a VARIANT; NULL when it is not JSON."""
-    return F.try_parse_json(_col(value))
+    """Strictly parse JSON text to a VARIANT; NULL when it is not one JSON value.
+
+    The parser stops at the end of the first value and ignores what follows. So
+    the text is parsed as an object's member and as an array's element: whatever
+    follows the value breaks one of the two.
+    """
+    text = _col(value)
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    member_of = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    element_of = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(element_of.isNotNull(), F.variant_get(member_of, "$.v", "variant"))
 
 
 def is_object(value: Column | str, parsed: Column | None = None) -> Column:

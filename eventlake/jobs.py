@@ -285,7 +285,8 @@ def message_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = session.run_folder(spark, "invalid-messages")
     checked = schema_ops.validate_messages(tables.topic_messages(spark, tables_dir), declared)
     checked.write.partitionBy("valid").parquet(path)
-    return spark.read.parquet(path).select("topic", "msg_partition", "msg_offset", "valid", "problems")
+    return (spark.read.schema(checked.schema).parquet(path)
+            .select("topic", "msg_partition", "msg_offset", "valid", "problems"))
 
 
 def bronze_reroute(spark: SparkSession, tables_dir: str) -> DataFrame:

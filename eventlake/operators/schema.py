@@ -26,6 +26,7 @@ from eventlake.functions import (
     field,
     is_object,
     iso_instant,
+    member,
     type_name,
 )
 from eventlake.operators.silver import EVENT, json_objects, with_event
@@ -167,7 +168,7 @@ def _problems_for(declared: Declared, topic: str, version: int) -> list[Column]:
     ev = F.col(EVENT)
     codes = []
     for name, ftype, required in declared.fields[(topic, version)]:
-        fam = family(F.variant_get(ev, _path(name), "variant"))
+        fam = family(member(ev, name))
         if required:
             codes.append(F.when(fam.isNull(), F.lit(f"missing:{name}")))
         codes.append(F.when(fam.isNotNull() & ~declared_type_admits(fam, F.lit(ftype)),
@@ -200,11 +201,5 @@ def validate_messages(messages: DataFrame, declared: Declared) -> DataFrame:
     object_codes = F.concat(F.array(unknown_version, bad_time), per_schema)
     cleaned = F.array_sort(F.array_distinct(F.filter(object_codes, lambda c: c.isNotNull())))
     problems = F.when(is_object(F.col("value"), ev), cleaned).otherwise(F.array(F.lit("not_object")))
-    return parsed.select("topic", "msg_partition", "msg_offset", problems.alias("problems")).select(
-        "topic", "msg_partition", "msg_offset", (F.size("problems") == 0).alias("valid"), "problems")
-
-
-def _path(key: str) -> str:
-    if key.replace("_", "").isalnum():
-        return f"$.{key}"
-    return "$['" + key.replace("'", "\\'") + "']"
+    return parsed.select("topic", "msg_partition", "msg_offset", "value", problems.alias("problems")).select(
+        "topic", "msg_partition", "msg_offset", (F.size("problems") == 0).alias("valid"), "problems", "value")

@@ -87,16 +87,6 @@ def normalize(lines: DataFrame, topic: str) -> DataFrame:
     return objects.select(*body_columns(F.lit(topic)))
 
 
-def union_topics(*frames: DataFrame) -> DataFrame:
-    """Bag union of per-topic frames by column name; duplicates stay."""
-    if not frames:
-        raise ValueError("union_topics needs at least one frame")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
 def of_topic(silver: DataFrame, topic: str) -> DataFrame:
     """The silver rows of one topic, compared exactly."""
     return silver.where(F.col("topic") == F.lit(topic))

@@ -26,7 +26,7 @@ from eventlake import schemas
 from eventlake.session import shared_root
 from eventlake.operators import gold as gold_ops
 from eventlake.operators.silver import SILVER_EVENTS_SQL, silver_events
-from eventlake.sinks.layers import register_table, write_layer
+from eventlake.sinks.layers import refresh_partitions, register_table, write_layer
 from eventlake.sources.layers import read_layer
 
 SILVER = "silver_events"
@@ -61,14 +61,19 @@ def write_gold(spark: SparkSession, root: str, mode: str = "overwrite",
     """Compute the gold tables from the silver at `root` and write each by date.
 
     With `dates`, only those dates are recomputed and replaced ('refresh').
+    Without a silver layer it fails, and gold stays as it is.
     """
-    silver = read_silver(spark, root)
+    silver = read_layer(spark, layer_path(root, SILVER), schemas.SILVER, must_exist=True)
     if dates is not None:
         silver = silver.where(_in_dates(dates))
     # One scan of silver feeds all three tables: the rollup is small and is
     # materialised once in the shared checkpoint folder.
     shared_root(spark)
     tables = gold_ops.gold_from_rollup(gold_ops.daily_rollup(silver).checkpoint())
+    if dates is not None:
+        for name, df in tables.items():
+            refresh_partitions(df, layer_path(root, name), GOLD_PARTITIONS, _in_dates(dates))
+        return dict.fromkeys(tables, True)
     return {name: write_layer(df, layer_path(root, name), GOLD_PARTITIONS, mode)
             for name, df in tables.items()}
 
@@ -109,7 +114,7 @@ def refresh(lines: DataFrame, root: str, dates: Iterable[dt.date | None],
         return
     spark = lines.sparkSession
     fresh = silver_events(lines).where(_in_dates(dates))
-    write_layer(fresh, layer_path(root, SILVER), SILVER_PARTITIONS, "refresh", cluster_by=("topic",))
+    refresh_partitions(fresh, layer_path(root, SILVER), SILVER_PARTITIONS, _in_dates(dates), cluster_by=("topic",))
     write_gold(spark, root, "refresh", dates)
     if database:
         register_lake(spark, root, database)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MODES = ("overwrite", "create", "refresh")
@@ -34,7 +34,9 @@ def has_data(spark: SparkSession, path: str, suffix: str = "*.parquet") -> bool:
                  .load(path)
                  .select("path"))
         return bool(files.limit(1).count())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -54,22 +56,47 @@ def write_layer(df: DataFrame, path: str, partition_cols: Sequence[str], mode: s
     out = df.hint("rebalance", *partition_cols)
     if cluster_by:
         out = out.sortWithinPartitions(*partition_cols, *cluster_by)
-    writer = out.write.mode("overwrite").partitionBy(*partition_cols)
-    if mode == "refresh":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    replaces = "dynamic" if mode == "refresh" else "static"  # whatever the session's setting
+    out.write.mode("overwrite").partitionBy(*partition_cols).option("partitionOverwriteMode", replaces).parquet(path)
     return True
 
 
+def refresh_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], within: Column,
+                       cluster_by: Sequence[str] = ()) -> None:
+    """Replace all partitions that a condition selects by those of the new rows.
+
+    A dynamic overwrite keeps partitions that no longer have rows. Their old
+    files are still there afterwards, which tells them, and they are emptied.
+    """
+    spark = df.sparkSession
+
+    def files() -> set[str]:
+        if not has_data(spark, path):
+            return set()
+        there = spark.read.schema(df.schema).parquet(path).where(within)
+        return {row[0] for row in there.select("_metadata.file_path").distinct().collect()}
+
+    old = files()
+    write_layer(df, path, partition_cols, "refresh", cluster_by)
+    empty = spark.createDataFrame([], df.drop(*partition_cols).schema)
+    for folder in {file.rpartition("/")[0] for file in old & files()}:
+        empty.write.mode("overwrite").parquet(folder)
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType,
                    partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Register an external table over `path` and pick up new partitions.
 
     `fmt` is the files' format: 'parquet' for silver and gold, 'text' for
-    the bronze archive.
+    the bronze archive. An external table of that name is registered anew, so
+    it reads this location and only partitions that exist; its files stay.
     """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a table with data of its own")
+        spark.sql(f"DROP TABLE {name}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_cols)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt} "
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt} "
               f"PARTITIONED BY ({parts}) LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)

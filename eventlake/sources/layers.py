@@ -11,17 +11,20 @@ from pyspark.sql.types import StructType
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType,
-               dates: tuple[dt.date | str, dt.date | str] | None = None) -> DataFrame:
+               dates: tuple[dt.date | str, dt.date | str] | None = None,
+               must_exist: bool = False) -> DataFrame:
     """Read a layer with its declared schema, optionally for an inclusive date range.
 
     The range becomes a partition filter, so only folders inside it are
     read; rows with a NULL date fall outside every range. A location with
-    no data files yet, or none at all, reads as an empty table of the schema.
+    no data files yet reads as an empty table of the schema, and so does one
+    that doesn't exist, unless it must.
     """
     try:
         df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
-        # Nothing written at the location yet: an empty table of the schema.
+    except AnalysisException as error:
+        if must_exist or error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], schema)
     if dates is not None:
         lo, hi = (F.lit(d).cast("date") for d in dates)

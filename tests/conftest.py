@@ -1,9 +1,10 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from eventlake.session import shared_root
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,12 +17,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a fresh local folder stands in for
-        # the cluster's shared checkpoint folder.
-        folder = tempfile.mkdtemp(prefix="eventlake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    shared_root(session)
     yield session
 
 
