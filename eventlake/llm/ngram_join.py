@@ -126,7 +126,8 @@ def _candidates(documents: DataFrame, classes: DataFrame, size: int, percent: in
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
     """(node, group) of the sets that have one of their rarest n-grams in common with another."""
     entries = sets.select("node", "n_shingles", F.explode("ngrams").alias("ngram"))
-    holders = entries.groupBy("ngram").agg(F.count("*").alias("holders")).where("holders > 1")
+    # As a table of its own, so that a join can split an n-gram with very many holders.
+    holders = written(entries.groupBy("ngram").agg(F.count("*").alias("holders")).where("holders > 1"), "holders")
     # n-grams of one holder come first in the order of rarity, but can't be common.
     first = F.size("common") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1
     rarest = written(

@@ -132,8 +132,9 @@ def repeated_passages(documents: DataFrame, shortest: int = 50) -> DataFrame:
                                ("right", pa.binary()), ("left", pa.binary())])
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     anchors = written(documents.mapInArrow(anchor, "doc_id long, position long, anchor long"), "anchors")
-    repeated = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                .where("a < b").select("anchor"))
+    # As a table of its own, so that a join can split an anchor with very many suffixes.
+    repeated = written(anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                       .where("a < b").select("anchor"), "repeated-anchors")
     places = (anchors.join(repeated, "anchor", "left_semi").groupBy("doc_id")
               .agg(F.collect_set("position").alias("positions")))  # one document's
     suffixes = written(documents.join(places, "doc_id").mapInArrow(
