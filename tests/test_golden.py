@@ -1,4 +1,4 @@
-"""The 15-event seed scenario, worked out by hand, through silver, gold and dashboards."""
+"""One day at a small shop, worked out by hand, through silver, gold and dashboards."""
 
 import decimal
 import json
@@ -10,28 +10,30 @@ from eventlake.operators.silver import silver_events
 
 D = decimal.Decimal
 
-# Made-up seed events for the test: (topic, time, user, order, status or type, amount or device).
-SEED = [
-    ("order-events", "10:00:00", "USR-101", "ORD-1001", "CREATED", "1999.00"),
-    ("order-events", "10:01:30", "USR-101", "ORD-1001", "COMPLETED", "1999.00"),
-    ("order-events", "11:15:00", "USR-102", "ORD-1002", "CREATED", "3499.50"),
-    ("order-events", "11:20:00", "USR-102", "ORD-1002", "CANCELLED", "3499.50"),
-    ("order-events", "12:05:00", "USR-103", "ORD-1003", "CREATED", "899.00"),
-    ("payment-events", "10:00:30", "USR-101", "ORD-1001", "INITIATED", "1999.00"),
-    ("payment-events", "10:01:00", "USR-101", "ORD-1001", "SUCCESS", "1999.00"),
-    ("payment-events", "11:15:30", "USR-102", "ORD-1002", "INITIATED", "3499.50"),
-    ("payment-events", "11:16:00", "USR-102", "ORD-1002", "FAILED", "3499.50"),
-    ("payment-events", "12:06:00", "USR-103", "ORD-1003", "SUCCESS", "899.00"),
-    ("user-events", "09:00:00", "USR-101", None, "USER_REGISTERED", "MOBILE"),
-    ("user-events", "09:30:00", "USR-101", None, "USER_LOGIN", "MOBILE"),
-    ("user-events", "10:45:00", "USR-102", None, "USER_REGISTERED", "WEB"),
-    ("user-events", "11:10:00", "USR-102", None, "USER_LOGIN", "WEB"),
-    ("user-events", "12:00:00", "USR-103", None, "USER_ACTIVITY", "MOBILE"),
+# Made up for the test: (topic, time, user, order, status or type, amount or device).
+DAY = [
+    ("order-events", "07:05:00", "ana", "loaf", "CREATED", "12.40"),
+    ("payment-events", "07:06:00", "ana", "loaf", "INITIATED", "12.40"),
+    ("payment-events", "07:07:00", "ana", "loaf", "SUCCESS", "12.40"),
+    ("order-events", "07:40:00", "ana", "loaf", "COMPLETED", "12.40"),
+    ("order-events", "07:50:00", "bo", "cake", "CREATED", "30.25"),
+    ("payment-events", "08:00:00", "bo", "cake", "FAILED", "30.25"),
+    ("payment-events", "08:05:00", "bo", "cake", "SUCCESS", "30.25"),
+    ("order-events", "08:10:00", "bo", "cake", "COMPLETED", "30.25"),
+    ("order-events", "08:15:00", "ana", "rolls", "CREATED", "8.00"),
+    ("payment-events", "08:20:00", "ana", "rolls", "FAILED", "8.00"),
+    ("order-events", "21:30:00", "ana", "rolls", "CANCELLED", "8.00"),
+    ("payment-events", "21:58:00", "bo", "buffet", "SUCCESS", "100.10"),
+    ("order-events", "21:59:00", "bo", "buffet", "COMPLETED", "100.10"),
+    ("user-events", "07:00:00", "ana", None, "USER_LOGIN", "WEB"),
+    ("user-events", "08:30:00", "ana", None, "USER_ACTIVITY", "WEB"),
+    ("user-events", "08:45:00", "bo", None, "USER_REGISTERED", "TABLET"),
+    ("user-events", "21:00:00", "ana", None, "USER_LOGIN", "MOBILE"),
 ]
 
 
 def _event(i, topic, clock, user, order, status, extra):
-    ev = {"event_id": f"e{i}", "event_time": f"2025-01-10T{clock}Z", "source": "seed",
+    ev = {"event_id": f"e{i}", "event_time": f"2025-06-02T{clock}Z", "source": "shop",
           "schema_version": 1, "trace_id": f"t{i}", "user_id": user}
     if topic == "order-events":
         ev.update(event_type=f"ORDER_{status}", order_id=order, order_amount=float(extra),
@@ -48,34 +50,34 @@ def _event(i, topic, clock, user, order, status, extra):
 
 @pytest.fixture(scope="module")
 def silver(spark):
-    rows = [(t, _event(i, t, c, u, o, s, x)) for i, (t, c, u, o, s, x) in enumerate(SEED)]
+    rows = [(t, _event(i, t, c, u, o, s, x)) for i, (t, c, u, o, s, x) in enumerate(DAY)]
     return silver_events(spark.createDataFrame(rows, "topic string, value string"))
 
 
 def test_silver_hours(silver):
     counts = {r.hour: r["count"] for r in silver.groupBy("hour").count().collect()}
-    assert counts == {9: 2, 10: 5, 11: 5, 12: 3}
+    assert counts == {7: 6, 8: 7, 21: 4}
 
 
 def test_gold_tables(silver):
     (orders,) = gold.orders_daily_summary(silver).collect()
-    assert tuple(orders)[:4] == (5, 1, 1, D("11896.00"))
+    assert tuple(orders)[:4] == (7, 3, 1, D("201.40"))
     (payments,) = gold.payment_daily_summary(silver).collect()
-    assert tuple(payments)[:5] == (5, 2, 1, 2, D("2898.00"))
+    assert tuple(payments)[:5] == (6, 3, 2, 1, D("142.75"))
     users = sorted(tuple(r)[:6] for r in gold.user_daily_activity_summary(silver).collect())
-    assert users == [("USR-101", 2, 1, 1, 0, 1), ("USR-102", 2, 1, 1, 0, 1), ("USR-103", 1, 0, 0, 1, 1)]
+    assert users == [("ana", 3, 0, 2, 1, 2), ("bo", 1, 1, 0, 0, 1)]
 
 
 def test_dashboards(silver):
     og, pg, ug = (gold.orders_daily_summary(silver), gold.payment_daily_summary(silver),
                   gold.user_daily_activity_summary(silver))
     (trend,) = dashboards.revenue_trend(og, pg).collect()
-    assert trend.revenue == D("2898.00") and trend.order_amount == D("11896.00")
+    assert trend.revenue == D("142.75") and trend.order_amount == D("201.40")
     (ratio,) = dashboards.payment_success_ratio(pg).collect()
-    assert ratio.success_rate == pytest.approx(2 / 3) and ratio.failure_rate == pytest.approx(1 / 3)
-    assert ratio.success_to_failure == pytest.approx(2.0)
+    assert ratio.success_rate == pytest.approx(0.6) and ratio.failure_rate == pytest.approx(0.4)
+    assert ratio.success_to_failure == pytest.approx(1.5)
     (metrics,) = dashboards.user_activity_metrics(ug).collect()
-    assert (metrics.active_users, metrics.total_events) == (3, 5)
+    assert (metrics.active_users, metrics.total_events) == (2, 4)
 
 
 def test_revenue_trend_one_pass_equals_gold_based(spark, small_dir):
