@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas, session
-from eventlake.operators import audit, dashboards, gold, replay, routing
+from eventlake.operators import audit, dashboards, gold, orders, replay, routing, sessions
 from eventlake.operators import schema as schema_ops
-from eventlake.operators.silver import normalize, of_topic, scan_topic
+from eventlake.operators.silver import normalize, of_topic, scan_topic, without_bad_times, without_retries
 from eventlake.operators.silver import silver_events as _silver_events
 from eventlake.plans import compaction, lake, partitions
 from eventlake.sinks.bronze import BRONZE_PARTITIONS, write_bronze
@@ -153,6 +153,32 @@ def gold_silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
         gold.user_daily_activity_summary(silver))
 
 
+def late_arrival_refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier dates that each day of archive writes changed, and what refreshing them reads."""
+    return audit.late_arrival_refresh_plan(tables.bronze_lines(spark, tables_dir))
+
+
+def order_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with its latest status, amount and payment."""
+    return orders.order_latest_state(tables.bronze_lines(spark, tables_dir))
+
+
+def orders_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpaid completed orders and orphaned payments per date, over the lines of both archivers."""
+    both = tables.bronze_lines(spark, tables_dir).unionByName(tables.outage_lines(spark, tables_dir))
+    return orders.orders_payment_reconciliation(_silver_events(both))
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, split where no event came for more than 30 minutes."""
+    return sessions.user_sessions(silver_events(spark, tables_dir))
+
+
+def silver_without_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver with each event once, however often its sender retried."""
+    return _silver_events(without_retries(tables.bronze_lines(spark, tables_dir)))
+
+
 def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event ids archived more than once."""
     return audit.duplicate_events(tables.bronze_lines(spark, tables_dir))
@@ -220,6 +246,17 @@ def silver_write(spark: SparkSession, tables_dir: str, mode: str = "overwrite")
     return lake.read_silver(spark, root)
 
 
+def strict_silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver built strictly; where bad event times forbid that, from the lines without them."""
+    root = session.run_folder(spark, "strict-silver")
+    lines = _lines(spark, tables_dir)
+    try:
+        lake.write_silver(lines, root, strict=True)
+    except lake.BadEventTime:
+        lake.write_silver(without_bad_times(lines), root, strict=True)
+    return lake.read_silver(spark, root)
+
+
 def gold_write(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
     """Write the three gold tables by date, register them, and count rows per table and date."""
     root = session.run_folder(spark, "gold")

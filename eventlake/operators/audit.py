@@ -8,14 +8,13 @@ which keeps the NULL date as one key with no null-safe join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from eventlake import schemas
-from eventlake.functions import field, iso_instant
-from eventlake.operators.silver import EVENT, with_event
-from eventlake.functions import is_object
+from eventlake.functions import field, is_object, iso_instant, utc_date
+from eventlake.operators.silver import EVENT, silver_events, with_event
 
 
 def _flag_objects(lines: DataFrame) -> DataFrame:
@@ -81,11 +80,29 @@ def duplicate_events(lines: DataFrame) -> DataFrame:
     return (keyed.where(F.col("event_id").isNotNull() & (F.col("event_id") != ""))
             .groupBy("topic", "event_id")
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("value").alias("distinct_values"),
+                 F.count_distinct(F.sha2("value", 256)).alias("distinct_values"),
                  F.count_distinct("file_name").alias("files"))
             .where(F.col("copies") >= 2))
 
 
+def late_arrival_refresh_plan(lines: DataFrame) -> DataFrame:
+    """What each day of archive writes changed in the gold tables of earlier dates.
+
+    One row per day of writing (UTC) and earlier event date that it added
+    events to: how many were late, and how many events of that date a refresh
+    after that day reads again. Events without a date are always late, since
+    gold keeps a NULL date that they change. Repeated lines count each time.
+    """
+    events = silver_events(lines, keep=("written_at",)).where(F.col("topic").isin(*schemas.TOPICS))
+    # One row per pair of dates, however many events there are.
+    counts = (events.groupBy(utc_date(F.col("written_at")).alias("batch_date"), "date")
+              .agg(F.count(F.lit(1)).alias("late_events")))
+    so_far = Window.partitionBy("date").orderBy("batch_date")
+    return (counts.withColumn("refresh_events", F.sum("late_events").over(so_far))
+            .where(F.col("date").isNull() | (F.col("date") < F.col("batch_date")))
+            .select("batch_date", "date", "late_events", "refresh_events"))
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Archive lines that cannot become dated events, with the reason.
 
@@ -149,21 +166,4 @@ WHERE NOT {_IS_OBJECT_SQL} OR {instant_sql('value')} IS NULL
 """
 
 
-def _gold_silver_sql() -> str:
-    from eventlake.operators import gold
-    from eventlake.operators.silver import SILVER_EVENTS_SQL
-    return f"""
-WITH s AS (SELECT topic, date, CAST(count(*) AS BIGINT) AS silver_rows
-           FROM ({SILVER_EVENTS_SQL}) GROUP BY ALL),
-g AS (SELECT 'order-events' AS topic, date, total_orders AS n FROM ({gold.ORDERS_DAILY_SUMMARY_SQL})
-      UNION ALL SELECT 'payment-events', date, total_payments FROM ({gold.PAYMENT_DAILY_SUMMARY_SQL})
-      UNION ALL SELECT 'user-events', date, sum(total_events)
-                FROM ({gold.USER_DAILY_ACTIVITY_SUMMARY_SQL}) GROUP BY date)
-SELECT s.topic, s.date, s.silver_rows, CAST(coalesce(g.n, 0) AS BIGINT) AS gold_count,
-  s.silver_rows = coalesce(g.n, 0) AS matches
-FROM s LEFT JOIN g ON s.topic = g.topic AND s.date IS NOT DISTINCT FROM g.date
-"""
-
-
 BAD_MESSAGE_QUARANTINE_SQL = _quarantine_sql()
-GOLD_SILVER_RECONCILIATION_SQL = _gold_silver_sql()

@@ -84,41 +84,3 @@ def user_activity_metrics(users_gold: DataFrame) -> DataFrame:
         F.sum("logins").cast("bigint").alias("logins"),
         F.sum("activities").cast("bigint").alias("activities"),
     )
-
-
-def _gold_sql():
-    from eventlake.operators import gold
-    return gold.ORDERS_DAILY_SUMMARY_SQL, gold.PAYMENT_DAILY_SUMMARY_SQL, gold.USER_DAILY_ACTIVITY_SUMMARY_SQL
-
-
-_ORDERS, _PAYMENTS, _USERS = _gold_sql()
-
-# DuckDB statements over a `bronze_lines` view giving each dashboard table.
-ORDERS_PER_DAY_SQL = f"""
-SELECT date, total_orders, completed_orders, cancelled_orders FROM ({_ORDERS})
-ORDER BY date NULLS LAST
-"""
-REVENUE_TREND_SQL = f"""
-SELECT date,
-  CAST(coalesce(sum(revenue), 0) AS DECIMAL(28, 2)) AS revenue,
-  CAST(coalesce(sum(order_amount), 0) AS DECIMAL(28, 2)) AS order_amount
-FROM (SELECT date, total_success_amount AS revenue, NULL AS order_amount FROM ({_PAYMENTS})
-      UNION ALL
-      SELECT date, NULL AS revenue, total_order_amount AS order_amount FROM ({_ORDERS}))
-GROUP BY date ORDER BY date NULLS LAST
-"""
-PAYMENT_SUCCESS_RATIO_SQL = f"""
-SELECT date,
-  CASE WHEN successful_payments + failed_payments > 0
-       THEN successful_payments / (successful_payments + failed_payments) END AS success_rate,
-  CASE WHEN successful_payments + failed_payments > 0
-       THEN failed_payments / (successful_payments + failed_payments) END AS failure_rate,
-  CASE WHEN failed_payments > 0 THEN successful_payments / failed_payments END AS success_to_failure
-FROM ({_PAYMENTS})
-"""
-USER_ACTIVITY_METRICS_SQL = f"""
-SELECT date, CAST(count(user_id) AS BIGINT) AS active_users,
-  CAST(sum(total_events) AS BIGINT) AS total_events, CAST(sum(registrations) AS BIGINT) AS registrations,
-  CAST(sum(logins) AS BIGINT) AS logins, CAST(sum(activities) AS BIGINT) AS activities
-FROM ({_USERS}) GROUP BY date
-"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from eventlake import schemas
-from eventlake.functions import field, is_object, iso_instant, parse, utc_date, utc_hour
+from eventlake.functions import family, field, is_object, iso_instant, member, parse, utc_date, utc_hour
 
 EVENT = "_event"
 
@@ -65,18 +65,57 @@ def event_keys(lines: DataFrame) -> DataFrame:
 
 
 def silver_events(lines: DataFrame, extra_fields: Iterable[tuple[str, DataType]] = (),
-                  value: str = "value", topic: str = "topic") -> DataFrame:
+                  keep: Sequence[str] = ()) -> DataFrame:
     """Project raw event lines into the 25-column silver table.
 
-    `lines` needs a topic and a text column. `extra_fields` adds typed
+    `lines` needs the columns topic and value. `extra_fields` adds typed
     columns for fields that newer event versions carry, placed after
-    registered_at and before topic, read on every topic.
+    registered_at and before topic, read on every topic. `keep` names columns
+    of `lines`, such as written_at or value, to carry along after topic.
     """
-    objects = json_objects(lines.select(F.col(topic).alias("topic"), F.col(value).alias("value")))
-    body = objects.select(*body_columns(F.col("topic"), list(extra_fields)))
+    objects = json_objects(lines.select("topic", "value", *[c for c in keep if c != "value"]))
+    body = objects.select(*body_columns(F.col("topic"), list(extra_fields)), *keep)
     return event_keys(body)
 
 
+def _has_bad_time() -> Column:
+    """Whether `_event` has an event_time, of any JSON type, that names no instant."""
+    ev = F.col(EVENT)
+    return (family(member(ev, "event_time")).isNotNull()
+            & iso_instant(field(ev, "event_time", StringType())).isNull())
+
+
+def bad_time_events(lines: DataFrame) -> DataFrame:
+    """The lines whose event has an event_time that is no valid instant.
+
+    An event without event_time, or with a null one, is not among them.
+    """
+    return json_objects(lines).where(_has_bad_time()).drop(EVENT)
+
+
+def without_bad_times(lines: DataFrame) -> DataFrame:
+    """All lines but those of `bad_time_events`."""
+    bad = is_object(F.col("value"), F.col(EVENT)) & F.coalesce(_has_bad_time(), F.lit(False))
+    return with_event(lines).where(~bad).drop(EVENT)
+
+
+def without_retries(lines: DataFrame) -> DataFrame:
+    """The lines that hold each event once, without the copies of retried sends.
+
+    Lines of one topic and event_id are copies wherever they lie. The one
+    written first stays; ties go to the smallest file name, then the smallest
+    text. Events without an id can't be told apart, so all of them stay, and
+    they never meet a shuffle. Only topic and value are returned.
+    """
+    objects = json_objects(lines.select("topic", "written_at", "file_name", "value"))
+    keyed = objects.withColumn("event_id", field(F.col(EVENT), "event_id", StringType())).drop(EVENT)
+    named = F.coalesce(F.col("event_id") != "", F.lit(False))
+    first = (keyed.where(named).groupBy("topic", "event_id")
+             .agg(F.min(F.struct("written_at", "file_name", "value")).alias("first"))
+             .select("topic", "first.value"))
+    return first.unionByName(keyed.where(~named).select("topic", "value"))
+
+
 def normalize(lines: DataFrame, topic: str) -> DataFrame:
     """One topic's events mapped to the 23 silver columns (no date, hour).
 

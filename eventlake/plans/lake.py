@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eventlake import schemas
 from eventlake.session import shared_root
 from eventlake.operators import gold as gold_ops
-from eventlake.operators.silver import SILVER_EVENTS_SQL, silver_events
+from eventlake.operators.silver import bad_time_events, silver_events
 from eventlake.sinks.layers import refresh_partitions, register_table, write_layer
 from eventlake.sources.layers import read_layer
 
@@ -46,8 +46,20 @@ def _in_dates(dates: Sequence[dt.date | None]) -> Column:
     return cond
 
 
-def write_silver(lines: DataFrame, root: str, mode: str = "overwrite") -> bool:
-    """Materialise silver from raw lines at <root>/silver_events, by date and hour."""
+class BadEventTime(ValueError):
+    """A strict build met an event whose time names no instant."""
+
+
+def write_silver(lines: DataFrame, root: str, mode: str = "overwrite", strict: bool = False) -> bool:
+    """Materialise silver from raw lines at <root>/silver_events, by date and hour.
+
+    A `strict` build raises BadEventTime if any event has an event_time that is
+    no valid instant. It looks before it writes, so the table stays as it was.
+    """
+    if strict:
+        bad = bad_time_events(lines.select("topic", "value")).first()
+        if bad:
+            raise BadEventTime(f"event on {bad.topic} without a valid event_time: {bad.value[:200]}")
     return write_layer(silver_events(lines), layer_path(root, SILVER), SILVER_PARTITIONS, mode,
                        cluster_by=("topic",))
 
@@ -150,25 +162,3 @@ def layer_rows(spark: SparkSession, root: str) -> DataFrame:
 def gold_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows per table and date of the gold tables of a lake (NULL date included)."""
     return layer_rows(spark, root).where(F.col("layer") != SILVER).select("layer", "date", "rows")
-
-
-def _layer_rows_sql(silver: str) -> str:
-    selects = {
-        "orders_daily_summary": gold_ops.ORDERS_SELECT,
-        "payment_daily_summary": gold_ops.PAYMENTS_SELECT,
-        "user_daily_activity_summary": gold_ops.USERS_SELECT,
-    }
-    parts = [f"SELECT 'silver_events' AS layer, date, hour, CAST(count(*) AS BIGINT) AS rows "
-             f"FROM ({silver}) GROUP BY date, hour"]
-    for name, select in selects.items():
-        parts.append(f"SELECT '{name}' AS layer, date, CAST(NULL AS INTEGER) AS hour, "
-                     f"CAST(count(*) AS BIGINT) AS rows "
-                     f"FROM ({gold_ops._over_silver(select, silver)}) GROUP BY date")
-    return "\nUNION ALL\n".join(parts)
-
-
-# DuckDB statements over a `bronze_lines` view: rows per partition of a lake
-# built from every line, and rows per gold table and date.
-LAKE_PARTITION_ROWS_SQL = _layer_rows_sql(SILVER_EVENTS_SQL)
-GOLD_TABLE_ROWS_SQL = (f"SELECT layer, date, rows FROM ({LAKE_PARTITION_ROWS_SQL}) "
-                       f"WHERE layer <> 'silver_events'")

@@ -45,6 +45,11 @@ def topic_messages(spark: SparkSession, tables_dir: str, spread_rows: bool = Tru
     return spread(df) if spread_rows else df
 
 
+def outage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived lines of a second archiver, which lost some messages."""
+    return read_table(spark, tables_dir, "outage_lines", schemas.BRONZE_LINES)
+
+
 def topic_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared event fields per topic and schema version."""
     return read_table(spark, tables_dir, "topic_schemas", schemas.TOPIC_SCHEMAS)

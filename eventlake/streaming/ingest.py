@@ -223,20 +223,3 @@ def backfill_bronze(messages: DataFrame, root: str, checkpoint: str) -> None:
     started again.
     """
     ingest_bronze(messages, root, checkpoint, trigger=CATCH_UP).awaitTermination()
-
-
-
-def _stream_sql():
-    from eventlake.operators import gold
-    from eventlake.operators.silver import silver_sql
-    lines = ("(SELECT topic, replace(replace(value, chr(13), ' '), chr(10), ' ') AS value "
-             "FROM topic_messages WHERE value IS NOT NULL)")
-    silver = silver_sql(lines)
-    return (silver, gold._over_silver(gold.ORDERS_SELECT, silver),
-            gold._over_silver(gold.PAYMENTS_SELECT, silver), gold._over_silver(gold.USERS_SELECT, silver))
-
-
-# DuckDB statements over a `topic_messages` view: silver and gold as the
-# streams leave them once every message is processed.
-(STREAMED_SILVER_SQL, STREAMED_ORDERS_GOLD_SQL, STREAMED_PAYMENTS_GOLD_SQL,
- STREAMED_USERS_GOLD_SQL) = _stream_sql()

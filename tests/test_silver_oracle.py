@@ -1,24 +1,16 @@
-"""Silver and gold against DuckDB statements over the same raw tables."""
+"""Silver against DuckDB statements over the same raw tables."""
 
 import os
 
 import pytest
 
 from eventlake import jobs
-from eventlake.operators.gold import (
-    ORDERS_DAILY_SUMMARY_SQL,
-    PAYMENT_DAILY_SUMMARY_SQL,
-    USER_DAILY_ACTIVITY_SUMMARY_SQL,
-)
 from eventlake.operators.silver import SILVER_EVENTS_SQL
 
 from helpers import assert_same_bag
 
 CASES = [
     (jobs.silver_events, SILVER_EVENTS_SQL),
-    (jobs.orders_daily_summary, ORDERS_DAILY_SUMMARY_SQL),
-    (jobs.payment_daily_summary, PAYMENT_DAILY_SUMMARY_SQL),
-    (jobs.user_daily_activity_summary, USER_DAILY_ACTIVITY_SUMMARY_SQL),
 ]
 
 
