@@ -3,6 +3,8 @@
     python -m eventlake build   --lines DIR | --archive ROOT  --lake ROOT [--mode create] [--database NAME]
     python -m eventlake refresh --lines DIR | --archive ROOT  --lake ROOT --since ISO-TIME [--database NAME]
     python -m eventlake ingest  --source DIR|kafka --archive ROOT --checkpoint ROOT [--brokers HOST:PORT] [--once]
+                            [--min-messages N --max-delay TIME]
+    python -m eventlake replay  --archive ROOT --sink DIR|kafka [--brokers HOST:PORT]
     python -m eventlake compact --archive ROOT --target ROOT [--lines-per-file N]
 
 `--lines` names a folder holding bronze_lines.parquet (archive lines as a
@@ -19,7 +21,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.operators.replay import replay_messages
 from eventlake.plans import compaction, lake
+from eventlake.sinks.publish import publish
 from eventlake.sources import tables
 from eventlake.sources.bronze import read_bronze
 from eventlake.streaming.ingest import CATCH_UP, TIMED_FLUSH, ingest_bronze
@@ -32,6 +36,10 @@ def _lines(spark: SparkSession, args) -> DataFrame:
     return read_bronze(spark, args.archive).drop("file_path")
 
 
+def _brokers(args) -> dict[str, str]:
+    return {"kafka.bootstrap.servers": args.brokers} if args.brokers else {}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m eventlake", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -56,6 +64,14 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--max-records", type=int)
     p.add_argument("--once", action="store_true", help="catch up on what is there, then stop")
 
+    p.add_argument("--min-messages", type=int, help="Kafka: write once so many messages are pending ...")
+    p.add_argument("--max-delay", default="20s", help="... or this long after the last write")
+
+    p = sub.add_parser("replay")
+    p.add_argument("--archive", required=True, help="bronze archive root")
+    p.add_argument("--sink", required=True, help="'kafka' or a folder for Parquet message files")
+    p.add_argument("--brokers", help="Kafka bootstrap servers")
+
     p = sub.add_parser("compact")
     p.add_argument("--archive", required=True)
     p.add_argument("--target", required=True, help="new archive root")
@@ -73,15 +89,22 @@ def main(argv: list[str] | None = None) -> int:
         lines = _lines(spark, args)
         since = dt.datetime.fromisoformat(args.since)
         dates = [r.date for r in lake.refresh_dates(lines, since).collect()]
-        lake.refresh(lines, args.lake, dates, args.database)
+        lake.refresh(lines, args.lake, dates, args.database, filed_by_event_time=bool(args.archive))
         print(f"refreshed {len(dates)} dates: {sorted(str(d) for d in dates)}")
     elif args.command == "ingest":
-        options = {"kafka.bootstrap.servers": args.brokers} if args.brokers else None
+        options = _brokers(args)
+        trigger = CATCH_UP if args.once else TIMED_FLUSH
+        if args.min_messages:
+            options |= {"minOffsetsPerTrigger": str(args.min_messages), "maxTriggerDelay": args.max_delay}
+            trigger = CATCH_UP if args.once else {"processingTime": "1 second"}
         messages = read_topics(spark, args.source, kafka_options=options)
         query = ingest_bronze(messages, args.archive, args.checkpoint,
-                              trigger=CATCH_UP if args.once else TIMED_FLUSH,
+                              trigger=trigger,
                               max_records=args.max_records)
         query.awaitTermination()
+    elif args.command == "replay":
+        now = dt.datetime.now(dt.timezone.utc)
+        publish(replay_messages(read_bronze(spark, args.archive), now), args.sink, _brokers(args))
     elif args.command == "compact":
         report = compaction.compact(read_bronze(spark, args.archive), args.target, args.lines_per_file)
         report.orderBy("topic", "date", "hour").show(50, truncate=False)

@@ -30,6 +30,7 @@ from eventlake.streaming.ingest import (
     TIMED_FLUSH,
     ingest_audit_stream,
     ingest_bronze,
+    read_ingest_audit,
     stream_gold,
     stream_silver,
 )
@@ -108,11 +109,9 @@ def silver_with_new_fields(spark: SparkSession, tables_dir: str,
 
     Each extra field takes the type declared for it in topic_schemas.
     """
-    declared = schema_ops.Declared.load(tables.topic_schemas(spark, tables_dir))
-    types = {}
-    for fields in declared.fields.values():
-        for name, ftype, _ in fields:
-            types.setdefault(name, ftype)
+    declared = tables.topic_schemas(spark, tables_dir)
+    types = dict(declared.where(F.col("field_name").isin(*extra)).groupBy("field_name")
+                 .agg(F.min_by("field_type", F.struct("topic", "schema_version"))).collect())
     extra_fields = [(name, _spark_type(types[name])) for name in extra]
     return _silver_events(tables.bronze_lines(spark, tables_dir), extra_fields)
 
@@ -216,7 +215,7 @@ def schema_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Added, missing and retyped fields per topic and schema version."""
-    declared = schema_ops.Declared.load(tables.topic_schemas(spark, tables_dir))
+    declared = tables.topic_schemas(spark, tables_dir)
     return schema_ops.schema_drift(tables.bronze_lines(spark, tables_dir), declared)
 
 
@@ -318,7 +317,7 @@ def bad_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message checked against its declared schema; invalid ones quarantined."""
-    declared = schema_ops.Declared.load(tables.topic_schemas(spark, tables_dir))
+    declared = tables.topic_schemas(spark, tables_dir)
     path = session.run_folder(spark, "invalid-messages")
     checked = schema_ops.validate_messages(tables.topic_messages(spark, tables_dir), declared)
     checked.write.partitionBy("valid").parquet(path)
@@ -419,7 +418,7 @@ def ingest_stream_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = ingest_audit_stream(messages, f"{root}/audit", f"{root}/_checkpoint/audit")
     ingest.awaitTermination()
     totals.awaitTermination()
-    return spark.read.parquet(f"{root}/audit").select(*BRONZE_PARTITIONS, "lines", "json_objects")
+    return read_ingest_audit(spark, f"{root}/audit")
 
 
 def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

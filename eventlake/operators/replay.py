@@ -45,20 +45,13 @@ def _json_string(text: Column) -> Column:
     return F.parse_json(F.concat(F.lit('"'), text, F.lit('"')))
 
 
-def restamp(messages: DataFrame, now: dt.datetime, id_cols: list[str] | None = None) -> DataFrame:
-    """Re-key and re-time JSON-object messages for replay.
+def _kept(value: Column) -> Column:
+    """A member as it was: 719.0, which parsing turns into a whole decimal, keeps its fraction."""
+    whole = F.schema_of_variant(value).rlike(r"^DECIMAL\(([1-9]|1[0-5]),0\)$")
+    return F.when(whole, F.parse_json(F.concat(F.to_json(value), F.lit("E0")))).otherwise(value)
 
-    event_id becomes the topic's first three letters, '-' and a random
-    UUID; trace_id 'trace-' and a random UUID; event_time and the topic's
-    own time field (created_at, processed_at, registered_at) the given
-    instant as ISO-8601 UTC text. value is the compact JSON of the event with
-    those four fields set and everything else kept.
 
-    With `id_cols` (columns that identify a message, such as topic,
-    msg_partition and msg_offset) the ids are derived from those columns and
-    the time instead of drawn at random, so replaying the same messages at
-    the same time gives the same ids.
-    """
+def _restamped(messages: DataFrame, now: dt.datetime, id_cols: list[str] | None) -> DataFrame:
     parsed = with_event(messages)
     objects = parsed.where(is_object(F.col("value"), F.col(EVENT)))
     topic = F.col("topic")
@@ -69,28 +62,45 @@ def restamp(messages: DataFrame, now: dt.datetime, id_cols: list[str] | None = N
         event_uuid, trace_uuid = F.expr("uuid()"), F.expr("uuid()")
     stamped = objects.select(
         "*",
+        F.try_variant_get(F.col(EVENT), "$", "map<string,variant>").alias("_body"),
         F.concat(F.substring(topic, 1, 3), F.lit("-"), event_uuid).alias("event_id"),
         F.concat(F.lit("trace-"), trace_uuid).alias("trace_id"),
         iso_format(_instant(now)).alias("event_time"),
-        time_field(topic).alias("changed_time_field"),
     )
-    body = F.try_variant_get(F.col(EVENT), "$", "map<string,variant>")
-    keys = F.filter(F.array(F.lit("event_id"), F.lit("trace_id"), F.lit("event_time"),
-                            F.col("changed_time_field")), lambda k: k.isNotNull())
+    body, own = F.col("_body"), time_field(topic)
+    times = F.filter(F.array(*[F.lit(name) for name in schemas.TIME_FIELD.values()]),
+                     lambda name: F.map_contains_key(body, name))
+    keys = F.concat(F.array(F.lit("event_id"), F.lit("trace_id"), F.lit("event_time")), times)
     stamp = _json_string(F.col("event_time"))
-    values = F.filter(F.array(_json_string(F.col("event_id")), _json_string(F.col("trace_id")), stamp,
-                              F.when(F.col("changed_time_field").isNotNull(), stamp)),
-                      lambda v: v.isNotNull())
-    keep = F.map_filter(body, lambda k, v: ~F.array_contains(keys, k))
-    new_fields = F.map_from_arrays(keys, values)
-    value = F.to_json(F.map_concat(keep, new_fields))
-    return stamped.select("topic", "msg_partition", "msg_offset", "event_id", "trace_id",
-                          "event_time", "changed_time_field", value.alias("value"))
+    values = F.concat(F.array(_json_string(F.col("event_id")), _json_string(F.col("trace_id")), stamp),
+                      F.transform(times, lambda _: stamp))
+    keep = F.transform_values(F.map_filter(body, lambda k, v: ~F.array_contains(keys, k)), lambda k, v: _kept(v))
+    return (stamped.withColumn("changed_time_field", F.when(F.map_contains_key(body, own), own))
+            .withColumn("value", F.to_json(F.map_concat(keep, F.map_from_arrays(keys, values)))))
+
+
+def restamp(messages: DataFrame, now: dt.datetime, id_cols: list[str] | None = None) -> DataFrame:
+    """Re-key and re-time JSON-object messages for replay.
+
+    event_id becomes the topic's first three letters, '-' and a random
+    UUID; trace_id 'trace-' and a random UUID; event_time the given instant as
+    ISO-8601 UTC text. So do those of created_at, processed_at and
+    registered_at that the event has. value is the compact JSON of the event
+    with these fields set and everything else kept. changed_time_field names the
+    topic's own time field, or is NULL if the event lacks it.
+
+    With `id_cols` (columns that identify a message, such as topic,
+    msg_partition and msg_offset) the ids are derived from those columns and
+    the time instead of drawn at random, so replaying the same messages at
+    the same time gives the same ids.
+    """
+    return _restamped(messages, now, id_cols).select(
+        "topic", "msg_partition", "msg_offset", "event_id", "trace_id", "event_time", "changed_time_field", "value")
 
 
 def replay_messages(messages: DataFrame, now: dt.datetime, id_cols: list[str] | None = None) -> DataFrame:
-    """Archived events as new (topic, value) traffic, one per JSON-object message."""
-    return restamp(messages, now, id_cols).select("topic", "value")
+    """Archived events as new (topic, value) traffic, one per JSON-object message or line."""
+    return _restamped(messages, now, id_cols).select("topic", "value")
 
 
 def encode_silver(silver: DataFrame) -> DataFrame:

@@ -5,35 +5,26 @@ Discovery and drift explode each event's top-level members and aggregate
 aggregation, event counts included through one marker row per event; the
 single heavy pass over events produces only a few hundred groups, and type
 families, declared fields and statuses are worked out on those.
-Validation needs a verdict per message, so the declared fields (a small
-registry, checked for size) become column expressions evaluated row by row
-with no shuffle or join at all.
+Validation joins each message with the fields that its topic and version
+declare. Spark broadcasts that table while it is small, and joins it by
+shuffle otherwise.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from eventlake.functions import (
     declared_type_admits,
-    family,
     family_of,
     field,
     is_object,
     iso_instant,
-    member,
     type_name,
 )
 from eventlake.operators.silver import EVENT, json_objects, with_event
-from eventlake.session import shared_root
-
-# A registry this size is still a schema, not data; larger ones are refused.
-MAX_DECLARED_FIELDS = 100_000
 
 
 def member_entries(events: DataFrame) -> Column:
@@ -68,115 +59,54 @@ def schema_discovery(lines: DataFrame) -> DataFrame:
             .groupBy("topic", "field", "type").agg(F.sum("n").cast("bigint").alias("n_present")))
 
 
-@dataclass(frozen=True)
-class Declared:
-    """Declared fields per (topic, version), from a topic-schema table."""
-
-    fields: dict  # (topic, version) -> list of (name, type, required)
-
-    @classmethod
-    def load(cls, topic_schemas: DataFrame) -> "Declared":
-        n = topic_schemas.count()
-        if n > MAX_DECLARED_FIELDS:
-            raise ValueError(f"topic schema table has {n} rows, more than {MAX_DECLARED_FIELDS}")
-        rows = topic_schemas.select("topic", "schema_version", "field_position", "field_name",
-                                    "field_type", "required").collect()
-        fields = defaultdict(list)
-        for r in sorted(rows, key=lambda r: (r.topic, r.schema_version, r.field_position)):
-            fields[(r.topic, r.schema_version)].append((r.field_name, r.field_type, bool(r.required)))
-        return cls(dict(fields))
-
-    def versions(self, topic: str) -> list[int]:
-        return sorted(v for t, v in self.fields if t == topic)
-
-    def topics(self) -> list[str]:
-        return sorted({t for t, _ in self.fields})
-
-    def version_columns(self, topic: Column, raw_version: Column) -> tuple[Column, Column]:
-        """(reported version, version checked against) for an event.
-
-        The event's own schema_version when it is a JSON integer declared for
-        its topic; otherwise NULL is reported and the topic's highest
-        declared version is checked.
-        """
-        reported = F.lit(None).cast("int")
-        checked = F.lit(None).cast("int")
-        for t in self.topics():
-            vs = self.versions(t)
-            own = F.when(raw_version.isin(*vs), raw_version)
-            reported = F.when(topic == t, own).otherwise(reported)
-            checked = F.when(topic == t, F.coalesce(own, F.lit(vs[-1]))).otherwise(checked)
-        return reported, checked
-
-
-def schema_drift(lines: DataFrame, declared: Declared) -> DataFrame:
+def with_declared(events: DataFrame, topic_schemas: DataFrame) -> DataFrame:
+    """Turn `_raw_version` into the version reported, and add the fields `declared` for it.
+
+    An event's own schema_version counts when it is declared for its topic.
+    Otherwise NULL is reported, and the topic's highest version declares the fields.
+    """
+    fields = F.collect_list(F.struct("field_name", "field_type", "required"))
+    versions = (topic_schemas.groupBy("topic", F.col("schema_version").alias("_raw_version"))
+                .agg(fields.alias("_own")))
+    latest = versions.groupBy("topic").agg(F.max_by("_own", "_raw_version").alias("_latest"))
+    return (events.join(versions, ["topic", "_raw_version"], "left").join(latest, "topic", "left")
+            .withColumn("schema_version", F.when(F.col("_own").isNotNull(), F.col("_raw_version")))
+            .withColumn("declared", F.coalesce("_own", "_latest"))
+            .drop("_raw_version", "_own", "_latest"))
+
+
+def schema_drift(lines: DataFrame, topic_schemas: DataFrame) -> DataFrame:
     """Per topic and schema version: fields added, required fields missing, fields retyped.
 
-    Counts come from one aggregation of exploded members and events per
-    (topic, version, field, type name); a required field's missing count is
-    events minus events that carry it non-null.
+    The archive is read for one aggregation: members and events per topic,
+    version, field and type name. A required field is missing from all events
+    of its version but those that carry it non-null.
     """
     objects = json_objects(lines.select("topic", "value"))
     versioned = objects.withColumn("_raw_version", field(F.col(EVENT), "schema_version", IntegerType()))
-    reported, checked = declared.version_columns(F.col("topic"), F.col("_raw_version"))
-    events = versioned.select("topic", reported.alias("schema_version"),
-                              checked.alias("_checked"), EVENT)
-
-    keys = ["topic", "schema_version", "_checked"]
-    # The aggregate is small (keys x fields x types); it is materialised once
-    # in the shared checkpoint folder so the branches below never re-read
-    # and re-parse the archive.
-    shared_root(lines.sparkSession)
-    counts = member_counts(events, keys, with_events=True).checkpoint()
-    totals = counts.where(F.col("field").isNull()).select(*keys, "n")
-    present = (counts.where(F.col("field").isNotNull())
-               .select(*keys, "field", family_of(F.col("type")).alias("type"), "n")
-               .where(F.col("type").isNotNull()))
-
-    spark = lines.sparkSession
-    decl_rows = [(t, v, name, ftype, req)
-                 for (t, v), fs in declared.fields.items() for name, ftype, req in fs]
-    decl = spark.createDataFrame(
-        decl_rows, "topic string, _checked int, field string, field_type string, required boolean")
-
-    # The declared registry is small and its size was checked on load.
-    with_decl = present.join(F.broadcast(decl), ["topic", "_checked", "field"], "left")
-    added = (with_decl.where(F.col("field_type").isNull())
-             .groupBy("topic", "schema_version", "field").agg(F.sum("n").alias("n_events"))
-             .withColumn("status", F.lit("added")))
-    retyped = (with_decl.where(F.col("field_type").isNotNull()
-                               & ~declared_type_admits(F.col("type"), F.col("field_type")))
-               .groupBy("topic", "schema_version", "field").agg(F.sum("n").alias("n_events"))
-               .withColumn("status", F.lit("retyped")))
-    # missing = events of the key that declare the field required, minus those
-    # carrying it non-null; summed by union and grouping so that the NULL
-    # reported version stays one group (an equi-join would drop it).
-    required = F.broadcast(decl.where("required").select("topic", "_checked", "field"))
-    expected = totals.join(required, ["topic", "_checked"]).select(
-        "topic", "schema_version", "field", F.col("n").alias("n_events"))
-    carried = present.join(required, ["topic", "_checked", "field"]).select(
-        "topic", "schema_version", "field", (-F.col("n")).alias("n_events"))
-    missing = (expected.unionByName(carried)
-               .groupBy("topic", "schema_version", "field").agg(F.sum("n_events").alias("n_events"))
-               .withColumn("status", F.lit("missing")))
-    out = added.unionByName(retyped).unionByName(missing)
-    return out.where(F.col("n_events") > 0).select(
-        "topic", "schema_version", "field", "status", F.col("n_events").cast("bigint"))
-
-
-def _problems_for(declared: Declared, topic: str, version: int) -> list[Column]:
-    ev = F.col(EVENT)
-    codes = []
-    for name, ftype, required in declared.fields[(topic, version)]:
-        fam = family(member(ev, name))
-        if required:
-            codes.append(F.when(fam.isNull(), F.lit(f"missing:{name}")))
-        codes.append(F.when(fam.isNotNull() & ~declared_type_admits(fam, F.lit(ftype)),
-                            F.lit(f"retyped:{name}")))
-    return codes
-
-
-def validate_messages(messages: DataFrame, declared: Declared) -> DataFrame:
+    counts = with_declared(member_counts(versioned, ["topic", "_raw_version"], with_events=True), topic_schemas)
+
+    n, name, kind = F.col("n"), F.col("field"), family_of(F.col("type"))
+
+    def finding(column: Column, status: str, events: Column) -> Column:
+        return F.struct(column.alias("field"), F.lit(status).alias("status"), events.alias("n_events"))
+
+    own = F.get(F.filter("declared", lambda f: f["field_name"] == name), F.lit(0))
+    of_events = F.transform(F.filter("declared", lambda f: f["required"]),
+                            lambda f: finding(f["field_name"], "missing", n))
+    of_member = F.array(
+        F.when(own.isNull(), finding(name, "added", n))
+        .when(~declared_type_admits(kind, own["field_type"]), finding(name, "retyped", n)),
+        F.when(own["required"], finding(name, "missing", -n)))
+    findings = F.when(name.isNull(), of_events).when(kind.isNotNull(), of_member)
+    return (counts.select("topic", "schema_version", F.explode(findings).alias("_f"))
+            .where(F.col("_f").isNotNull())
+            .groupBy("topic", "schema_version", "_f.field", "_f.status")
+            .agg(F.sum("_f.n_events").cast("bigint").alias("n_events"))
+            .where(F.col("n_events") > 0))
+
+
+def validate_messages(messages: DataFrame, topic_schemas: DataFrame) -> DataFrame:
     """Validate every message against its topic's declared schema.
 
     problems is a sorted list of distinct codes: 'not_object';
@@ -185,21 +115,25 @@ def validate_messages(messages: DataFrame, declared: Declared) -> DataFrame:
     an event_time string that is not a valid instant. Extra fields are fine.
     """
     parsed = with_event(messages.select("topic", "msg_partition", "msg_offset", "value"))
-    ev = F.col(EVENT)
-    topic = F.col("topic")
-    raw_version = field(ev, "schema_version", IntegerType())
-    reported, checked = declared.version_columns(topic, raw_version)
-
-    per_schema = F.array().cast("array<string>")
-    for (t, v) in sorted(declared.fields):
-        codes = _problems_for(declared, t, v)
-        per_schema = F.when((topic == t) & (checked == v), F.array(*codes)).otherwise(per_schema)
-
-    time_text = field(ev, "event_time", StringType())
-    bad_time = F.when(time_text.isNotNull() & iso_instant(time_text).isNull(), F.lit("bad_time"))
-    unknown_version = F.when(reported.isNull(), F.lit("unknown_version"))
-    object_codes = F.concat(F.array(unknown_version, bad_time), per_schema)
-    cleaned = F.array_sort(F.array_distinct(F.filter(object_codes, lambda c: c.isNotNull())))
-    problems = F.when(is_object(F.col("value"), ev), cleaned).otherwise(F.array(F.lit("not_object")))
-    return parsed.select("topic", "msg_partition", "msg_offset", "value", problems.alias("problems")).select(
+    time_text = field(F.col(EVENT), "event_time", StringType())
+    kinds = F.map_from_entries(F.transform(
+        member_entries(parsed), lambda m: F.struct(m["field"], family_of(m["type"]))))
+    read = parsed.select(
+        "topic", "msg_partition", "msg_offset", "value", kinds.alias("_kinds"),
+        is_object(F.col("value"), F.col(EVENT)).alias("_is_object"),
+        (time_text.isNotNull() & iso_instant(time_text).isNull()).alias("_bad_time"),
+        field(F.col(EVENT), "schema_version", IntegerType()).alias("_raw_version"))
+
+    def problem(declared: Column) -> Column:
+        name, kind = declared["field_name"], F.try_element_at("_kinds", declared["field_name"])
+        return (F.when(kind.isNull() & declared["required"], F.concat(F.lit("missing:"), name))
+                .when(~declared_type_admits(kind, declared["field_type"]), F.concat(F.lit("retyped:"), name)))
+
+    checked = with_declared(read, topic_schemas)
+    codes = F.concat(F.array(F.when(F.col("schema_version").isNull(), F.lit("unknown_version")),
+                             F.when(F.col("_bad_time"), F.lit("bad_time"))),
+                     F.coalesce(F.transform("declared", problem), F.array().cast("array<string>")))
+    problems = (F.when(F.col("_is_object"), F.array_sort(F.array_distinct(F.array_compact(codes))))
+                .otherwise(F.array(F.lit("not_object"))))
+    return checked.select("topic", "msg_partition", "msg_offset", "value", problems.alias("problems")).select(
         "topic", "msg_partition", "msg_offset", (F.size("problems") == 0).alias("valid"), "problems", "value")

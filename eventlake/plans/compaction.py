@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.sinks.bronze import BRONZE_PARTITIONS
+from eventlake.sinks.layers import has_data
 from eventlake.sources.bronze import read_bronze
 
 FOLDER = list(BRONZE_PARTITIONS)
@@ -28,19 +29,18 @@ FOLDER = list(BRONZE_PARTITIONS)
 ROWS_PER_SPLIT = 1_000_000
 
 
-def number_lines(lines: DataFrame, splits: int | None = None) -> DataFrame:
+def number_lines(lines: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Add `pos`, a 0-based position of each line within its folder.
 
-    Lines are dealt to `splits` sub-groups of their folder by a hash of
-    their content (by default one split per million lines of input), ranked
-    inside the split, and offset by the line counts of the folder's earlier
-    splits. Split and rank depend only on the rows, so every re-execution
-    numbers the same way; identical lines are interchangeable, so their
-    relative order does not matter.
+    Lines are dealt to sub-groups of their folder by a hash of their content,
+    one for each `rows_per_split` lines of that folder, ranked inside the split,
+    and offset by the line counts of the folder's earlier splits. Split and rank
+    depend only on the rows, so every re-execution numbers the same way;
+    identical lines are interchangeable, so their relative order does not matter.
     """
-    if splits is None:
-        splits = max(1, -(-lines.count() // ROWS_PER_SPLIT))
-    tagged = lines.withColumn("_split", F.pmod(F.xxhash64("file_name", "value"), F.lit(splits)))
+    splits = lines.groupBy(*FOLDER).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_split)).alias("_splits"))
+    tagged = lines.join(splits, FOLDER).withColumn(
+        "_split", F.pmod(F.xxhash64("file_name", "value"), F.col("_splits"))).drop("_splits")
     split_key = FOLDER + ["_split"]
     ranked = tagged.withColumn(
         "_rank",
@@ -57,9 +57,12 @@ def compact(lines: DataFrame, target_root: str, target_lines: int) -> DataFrame:
 
     Returns per folder: lines, files_before (distinct source files) and
     files_after (files written), with files_after = ceil(lines / target_lines).
+    A target that already holds lines is refused, since they would be doubled.
     """
     if target_lines < 1:
         raise ValueError("target_lines must be at least 1")
+    if has_data(lines.sparkSession, target_root, "*.txt"):
+        raise ValueError(f"{target_root} already holds an archive")
     before = lines.groupBy(*FOLDER).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files_before"))
     numbered = number_lines(lines.select(*FOLDER, "file_name", "value"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas
@@ -27,9 +27,10 @@ from eventlake.session import shared_root
 from eventlake.operators import gold as gold_ops
 from eventlake.operators.silver import bad_time_events, silver_events
 from eventlake.sinks.layers import refresh_partitions, register_table, write_layer
-from eventlake.sources.layers import read_layer
+from eventlake.sources.layers import in_dates, read_layer
 
 SILVER = "silver_events"
+UNKNOWN = "unknown"  # the folder of events without a valid time
 SILVER_PARTITIONS = ("date", "hour")
 GOLD_PARTITIONS = ("date",)
 
@@ -38,14 +39,6 @@ def layer_path(root: str, layer: str) -> str:
     return f"{root.rstrip('/')}/{layer}"
 
 
-def _in_dates(dates: Sequence[dt.date | None]) -> Column:
-    real = [d for d in dates if d is not None]
-    cond = F.col("date").isin(*[F.lit(d).cast("date") for d in real]) if real else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("date").isNull()
-    return cond
-
-
 class BadEventTime(ValueError):
     """A strict build met an event whose time names no instant."""
 
@@ -77,14 +70,14 @@ def write_gold(spark: SparkSession, root: str, mode: str = "overwrite",
     """
     silver = read_layer(spark, layer_path(root, SILVER), schemas.SILVER, must_exist=True)
     if dates is not None:
-        silver = silver.where(_in_dates(dates))
+        silver = silver.where(in_dates(dates))
     # One scan of silver feeds all three tables: the rollup is small and is
     # materialised once in the shared checkpoint folder.
     shared_root(spark)
     tables = gold_ops.gold_from_rollup(gold_ops.daily_rollup(silver).checkpoint())
     if dates is not None:
         for name, df in tables.items():
-            refresh_partitions(df, layer_path(root, name), GOLD_PARTITIONS, _in_dates(dates))
+            refresh_partitions(df, layer_path(root, name), GOLD_PARTITIONS, in_dates(dates))
         return dict.fromkeys(tables, True)
     return {name: write_layer(df, layer_path(root, name), GOLD_PARTITIONS, mode)
             for name, df in tables.items()}
@@ -115,18 +108,22 @@ def build_lake(lines: DataFrame, root: str, mode: str = "overwrite",
 
 
 def refresh(lines: DataFrame, root: str, dates: Iterable[dt.date | None],
-            database: str | None = None) -> None:
+            database: str | None = None, filed_by_event_time: bool = False) -> None:
     """Recompute silver and gold for the given dates from all raw lines.
 
     Only the partitions of those dates are replaced (None stands for the
-    NULL date). Late events are included because every line is re-read.
+    NULL date). Late events are included because every line is re-read. On an
+    archive `filed_by_event_time`, as the ingest and the re-filing write it, the
+    folders of those dates hold all their lines, so only they are read.
     """
     dates = list(dates)
     if not dates:
         return
     spark = lines.sparkSession
-    fresh = silver_events(lines).where(_in_dates(dates))
-    refresh_partitions(fresh, layer_path(root, SILVER), SILVER_PARTITIONS, _in_dates(dates), cluster_by=("topic",))
+    if filed_by_event_time:
+        lines = lines.where(F.col("date").isin([str(d) if d else UNKNOWN for d in dates]))
+    fresh = silver_events(lines).where(in_dates(dates))
+    refresh_partitions(fresh, layer_path(root, SILVER), SILVER_PARTITIONS, in_dates(dates), cluster_by=("topic",))
     write_gold(spark, root, "refresh", dates)
     if database:
         register_lake(spark, root, database)

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def in_dates(dates: Iterable[dt.date | None]) -> Column:
+    """Whether a row's date is one of these, None standing for the NULL date."""
+    dates = set(dates)
+    date = F.col("date")
+    return F.when(date.isNull(), F.lit(None in dates)).otherwise(date.isin([F.lit(d) for d in dates if d]))
+
+
 def read_layer(spark: SparkSession, path: str, schema: StructType,
                dates: tuple[dt.date | str, dt.date | str] | None = None,
                must_exist: bool = False) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import schemas
 
+SCAN_PARTITIONS = "eventlake.scan.partitions"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
     reader = spark.read
@@ -19,30 +21,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a coarsely split scan over every core before CPU-heavy parsing.
+    """Deal rows to as many partitions as the session's `eventlake.scan.partitions` says.
 
-    A small table, or one stored as a single large row group, is read by one
-    or two tasks, which then parse every line alone. When the scan has fewer
-    partitions than the cluster has cores, rows are dealt round-robin to that
-    many partitions. A large input already yields many more splits than cores
-    and passes through unchanged, with no extra shuffle.
+    Spark reads a row group in one task, so a table stored as a few large ones
+    is parsed by few tasks. Where that is so, set this to the number of cores.
+    Unset, as it should be for large tables, rows stay where the scan puts them.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
-def bronze_lines(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
+def bronze_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived JSON lines with their folder labels, file name and write time."""
-    df = read_table(spark, tables_dir, "bronze_lines", schemas.BRONZE_LINES)
-    return spread(df) if spread_rows else df
+    return spread(read_table(spark, tables_dir, "bronze_lines", schemas.BRONZE_LINES))
 
 
-def topic_messages(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
+def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages as read from the topics, keyed by (topic, msg_partition, msg_offset)."""
-    df = read_table(spark, tables_dir, "topic_messages", schemas.TOPIC_MESSAGES)
-    return spread(df) if spread_rows else df
+    return spread(read_table(spark, tables_dir, "topic_messages", schemas.TOPIC_MESSAGES))
 
 
 def outage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,17 +13,20 @@ timed flush of pending messages; an empty interval writes nothing).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake import schemas
-from eventlake.functions import is_object
-from eventlake.operators.routing import bronze_rows, one_line, route
-from eventlake.operators.silver import EVENT, silver_events, with_event
+from eventlake.operators import gold
+from eventlake.operators.routing import one_line, route
+from eventlake.operators.silver import silver_events
 from eventlake.sinks.bronze import BRONZE_PARTITIONS
 from eventlake.sinks.layers import write_layer
-from eventlake.sources.layers import read_layer
+from eventlake.sources.layers import in_dates, read_layer
 
 CATCH_UP = {"availableNow": True}
 TIMED_FLUSH = {"processingTime": "20 seconds"}
@@ -36,7 +39,7 @@ INGEST_METRICS = "archived"
 _HOUR_HINT = r'"event_time"\s*:\s*"(\d{4}-\d{2}-\d{2}T\d{2})'
 
 
-def by_folder(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+def by_folder(messages: DataFrame, partitions: int | None = None, by_topic: bool = True) -> DataFrame:
     """Range-partition a micro-batch's raw messages by their likely folder.
 
     The range key is the topic, the event hour read cheaply from the raw
@@ -47,9 +50,10 @@ def by_folder(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     placement hint (the folder itself comes from the strict route after the
     exchange), so the sampling pass reads text but parses no JSON. Adaptive
     execution does not run inside streaming batches, hence the sampling.
+    Without `by_topic`, folders are those of an hour, whatever the topic.
     """
     hint = F.regexp_extract(F.col("value"), _HOUR_HINT, 1)
-    keys = [F.col("topic"), hint, F.xxhash64("value")]
+    keys = [*([F.col("topic")] if by_topic else []), hint, F.xxhash64("value")]
     if partitions:
         return messages.repartitionByRange(int(partitions), *keys)
     return messages.repartitionByRange(*keys)
@@ -97,7 +101,8 @@ def stream_silver(messages: DataFrame, path: str, checkpoint: str,
 
     Each message counts as one line; one row per JSON-object message.
     """
-    lines = messages.select("topic", one_line(F.col("value")).alias("value"))
+    placed = by_folder(messages.where(F.col("value").isNotNull()), by_topic=False)
+    lines = placed.select("topic", one_line(F.col("value")).alias("value"))
     return (silver_events(lines).writeStream.format("parquet")
             .partitionBy("date", "hour")
             .option("checkpointLocation", checkpoint)
@@ -109,17 +114,14 @@ def ingest_audit_stream(messages: DataFrame, path: str, checkpoint: str,
                         trigger: dict = CATCH_UP) -> StreamingQuery:
     """Running totals of archived lines per topic and folder, JSON objects among them.
 
-    Totals live in checkpointed state, survive restarts, and are rewritten
-    after every batch, so they can be read while the ingest runs.
+    Totals live in checkpointed state and survive restarts. Each batch writes
+    them as one new file, so `read_ingest_audit` finds them whole at any time.
     """
-    rows = bronze_rows(messages)
-    parsed = with_event(rows)
-    flagged = parsed.select(*BRONZE_PARTITIONS, is_object(F.col("value"), F.col(EVENT)).alias("obj"))
-    totals = flagged.groupBy(*BRONZE_PARTITIONS).agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("obj")).alias("json_objects"))
+    totals = route(messages.where(F.col("value").isNotNull())).groupBy(*BRONZE_PARTITIONS).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_is_object")).alias("json_objects"))
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.repartition(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return (totals.writeStream.outputMode("complete")
             .foreachBatch(publish)
@@ -128,38 +130,20 @@ def ingest_audit_stream(messages: DataFrame, path: str, checkpoint: str,
             .start())
 
 
-def _status_count(col: str, value: str):
-    return F.count_if(F.coalesce(F.col(col) == value, F.lit(False)))
+def read_ingest_audit(spark: SparkSession, path: str) -> DataFrame:
+    """The newest totals that `ingest_audit_stream` wrote."""
+    batches = spark.read.parquet(path)
+    newest = batches.agg(F.max("batch")).first()[0]
+    return batches.where(F.col("batch") == newest).select(*BRONZE_PARTITIONS, "lines", "json_objects")
 
 
 def _gold_updates(silver: DataFrame, table: str) -> DataFrame:
     """Streaming aggregate whose rows are complete values for their keys."""
-    status_count = _status_count
-    if table == "orders_daily_summary":
-        return (silver.where(F.col("topic") == schemas.ORDERS).groupBy("date").agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            status_count("order_status", "COMPLETED").alias("completed_orders"),
-            status_count("order_status", "CANCELLED").alias("cancelled_orders"),
-            F.sum("order_amount").cast(schemas.SUM_AMOUNT).alias("total_order_amount")))
-    if table == "payment_daily_summary":
-        success = F.coalesce(F.col("payment_status") == "SUCCESS", F.lit(False))
-        return (silver.where(F.col("topic") == schemas.PAYMENTS).groupBy("date").agg(
-            F.count(F.lit(1)).alias("total_payments"),
-            status_count("payment_status", "SUCCESS").alias("successful_payments"),
-            status_count("payment_status", "FAILED").alias("failed_payments"),
-            status_count("payment_status", "INITIATED").alias("initiated_payments"),
-            F.sum(F.when(success, F.coalesce(F.col("payment_amount"), F.lit(0))).otherwise(F.lit(0))
-                  .cast(schemas.AMOUNT)).cast(schemas.SUM_AMOUNT).alias("total_success_amount")))
     if table == "user_daily_activity_summary":
-        # A stream cannot count distinct values; the set of device types per
-        # user and day is small (a handful of device names) and its size is exact.
-        return (silver.where(F.col("topic") == schemas.USERS).groupBy("user_id", "date").agg(
-            F.count(F.lit(1)).alias("total_events"),
-            status_count("event_type", "USER_REGISTERED").alias("registrations"),
-            status_count("event_type", "USER_LOGIN").alias("logins"),
-            status_count("event_type", "USER_ACTIVITY").alias("activities"),
-            F.size(F.collect_set("device_type")).cast("bigint").alias("device_count")))
-    raise ValueError(f"unknown gold table {table!r}")
+        # The device types of one user and day are a handful of names.
+        devices = F.size(F.collect_set("device_type")).cast("bigint")
+        return gold.user_daily_activity_summary(silver, devices)
+    return gold.GOLD_BUILDERS[table](silver)
 
 
 GOLD_KEYS = {
@@ -176,20 +160,16 @@ def merge_by_date(updates: DataFrame, table: str, path: str) -> None:
     their existing rows for other keys are kept, rows for updated keys are
     replaced. Re-running a batch writes the same values again.
     """
-    spark = updates.sparkSession
     schema = schemas.GOLD_TABLES[table]
-    keys = GOLD_KEYS[table]
-    updates = updates.select(*schema.fieldNames())
-    touched = updates.select("date").distinct()
-    existing = read_layer(spark, path, schema)
-    in_touched = existing.join(touched, existing["date"].eqNullSafe(touched["date"]), "left_semi")
-    cond = None
-    for k in keys:
-        c = in_touched[k].eqNullSafe(updates[k])
-        cond = c if cond is None else cond & c
-    kept = in_touched.join(updates.select(*keys), cond, "left_anti")
-    # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = kept.unionByName(updates).checkpoint()
+    # Computed once: each further use would update the stream's state again.
+    merged = updates.select(*schema.fieldNames()).checkpoint()
+    if GOLD_KEYS[table] != ("date",):
+        dates = [row.date for row in merged.select("date").distinct().collect()]
+        existing = read_layer(updates.sparkSession, path, schema).where(in_dates(dates))
+        same_key = reduce(and_, (existing[key].eqNullSafe(merged[key]) for key in GOLD_KEYS[table]))
+        kept = existing.join(merged, same_key, "left_anti")
+        # Cut the lineage to the files about to be replaced before overwriting them.
+        merged = kept.unionByName(merged).checkpoint()
     write_layer(merged, path, ("date",), "refresh")
 
 

@@ -32,13 +32,27 @@ def test_restamp(spark, messages):
         assert re.fullmatch(r.topic[:3] + "-" + UUID, r.event_id)
         assert re.fullmatch("trace-" + UUID, r.trace_id)
         assert r.event_time == "2026-04-01T12:30:05.250000Z"
-        assert r.changed_time_field == schemas.TIME_FIELD[r.topic]
         new = json.loads(r.value)
         old = json.loads(originals[(r.topic, r.msg_partition, r.msg_offset)])
-        changed = {"event_id", "trace_id", "event_time", r.changed_time_field}
+        own = schemas.TIME_FIELD[r.topic]
+        assert r.changed_time_field == (own if own in old else None)
+        times = set(schemas.TIME_FIELD.values()) & set(old)
+        assert all(new[name] == r.event_time for name in times)
+        changed = {"event_id", "trace_id", "event_time"} | times
         assert {k: v for k, v in new.items() if k not in changed} == \
                {k: v for k, v in old.items() if k not in changed}
-        assert new["event_id"] == r.event_id and new[r.changed_time_field] == r.event_time
+        assert new["event_id"] == r.event_id and new["event_time"] == r.event_time
+
+
+def test_replay_keeps_numbers_and_nulls(spark):
+    # A made-up event: a fraction of zeros, a null, and the time field of another topic.
+    event = '{"order_amount": 719.00, "order_items_count": 2.0, "n": 3, "note": null, "processed_at": null}'
+    rows = spark.createDataFrame([("order-events", event)], "topic string, value string")
+    (row,) = replay.replay_messages(rows, NOW).collect()
+    assert '"order_amount":719.0' in row.value and '"order_items_count":2.0' in row.value
+    assert '"n":3,' in row.value and '"note":null' in row.value
+    assert json.loads(row.value)["processed_at"] == "2026-04-01T12:30:05.250000Z"
+    assert "created_at" not in row.value
 
 
 def test_whole_second_has_no_fraction(spark, messages):

@@ -98,7 +98,7 @@ def test_drift(spark, tables_dir):
                 want[(r["topic"], reported, name, "missing")] += 1
             if v is not None and not _admits(ftype, _family(v)):
                 want[(r["topic"], reported, name, "retyped")] += 1
-    declared = schema_ops.Declared.load(tables.topic_schemas(spark, tables_dir))
+    declared = tables.topic_schemas(spark, tables_dir)
     got = schema_ops.schema_drift(tables.bronze_lines(spark, tables_dir), declared).collect()
     assert {(r.topic, r.schema_version, r.field, r.status): r.n_events for r in got} == dict(want)
 
@@ -139,7 +139,7 @@ def test_validation(spark, tables_dir):
     fields = _declared(tables_dir)
     want = {(r["topic"], r["msg_partition"], r["msg_offset"]): _problems(fields, r["topic"], r["value"])
             for r in _rows(tables_dir, "topic_messages")}
-    declared = schema_ops.Declared.load(tables.topic_schemas(spark, tables_dir))
+    declared = tables.topic_schemas(spark, tables_dir)
     got = schema_ops.validate_messages(tables.topic_messages(spark, tables_dir), declared).collect()
     assert len(got) == len(want)
     for r in got:
@@ -149,7 +149,7 @@ def test_validation(spark, tables_dir):
 
 def test_drift_on_undeclared_topic_and_quoted_version(spark, data_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
-    declared = schema_ops.Declared.load(tables.topic_schemas(spark, tables_dir))
+    declared = tables.topic_schemas(spark, tables_dir)
     # Made-up events: one on a topic with no declared schema, one whose
     # schema_version is quoted text, one with a version nobody declared.
     rows = [

@@ -1,5 +1,6 @@
 """Streaming ingest, silver and gold streams against their batch counterparts."""
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -13,8 +14,8 @@ from eventlake.operators.routing import bronze_rows, one_line
 from eventlake.operators.silver import silver_events
 from eventlake.sources import tables
 from eventlake.sources.bronze import folder_files, read_bronze
-from eventlake.sources.layers import read_layer
-from eventlake.streaming.ingest import ingest_bronze, stream_gold, stream_silver
+from eventlake.sources.layers import in_dates, read_layer
+from eventlake.streaming.ingest import ingest_bronze, merge_by_date, stream_gold, stream_silver
 from eventlake.streaming.topics import read_topics
 
 
@@ -80,3 +81,27 @@ def test_ingest_reports_batch_metrics(spark, messages, source):
     reported = [p["observedMetrics"]["archived"] for p in query.recentProgress
                 if p.get("observedMetrics", {}).get("archived")]
     assert sum(m["lines"] for m in reported) == messages.where("value IS NOT NULL").count()
+
+
+def test_gold_merge_reads_only_touched_dates(spark, tmp_path):
+    """Made-up rows: two users on one day, one on another."""
+    schema, path = schemas.USERS_GOLD, str(tmp_path / "users")
+    day, other = dt.date(2025, 6, 2), dt.date(2025, 6, 3)
+    first = [("ana", 1, 0, 1, 0, 1, day), ("bo", 2, 0, 2, 0, 1, day), ("ana", 5, 0, 5, 0, 1, other),
+             (None, 4, 0, 4, 0, 0, None)]
+    merge_by_date(spark.createDataFrame(first, schema), "user_daily_activity_summary", path)
+    untouched = {f: os.path.getmtime(f) for f in map(str, tmp_path.glob("users/date=2025-06-03/*"))}
+    merge_by_date(spark.createDataFrame([("ana", 3, 0, 3, 0, 2, day), (None, 6, 0, 6, 0, 0, None)], schema),
+                  "user_daily_activity_summary", path)
+    got = {(r.user_id, r.date): r.total_events for r in read_layer(spark, path, schema).collect()}
+    assert got == {("ana", day): 3, ("bo", day): 2, ("ana", other): 5, (None, None): 6}
+    assert untouched and {f: os.path.getmtime(f) for f in map(str, tmp_path.glob("users/date=2025-06-03/*"))} == untouched
+
+
+def test_date_condition_prunes_partitions(spark, tmp_path):
+    path = str(tmp_path / "dated")
+    spark.range(3).selectExpr("id", "date_add(DATE '2025-06-01', int(id)) AS date").write.partitionBy("date").parquet(path)
+    some = spark.read.parquet(path).where(in_dates([dt.date(2025, 6, 2), None]))
+    assert len(some.inputFiles()) == 3 and some.count() == 1
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
