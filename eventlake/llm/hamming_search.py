@@ -88,7 +88,12 @@ def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vector
     out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for start in range(0, len(queries), QUERIES_AT_A_TIME):
         some, some_ids = queries[start:start + QUERIES_AT_A_TIME], query_ids[start:start + QUERIES_AT_A_TIME]
-        found = index.within(codes.encode(some), codes.radius) & (some_ids[:, None] != ids)
+        asked, others, radius = codes.encode(some), some_ids[:, None] != ids, codes.radius
+        found = index.within(asked, radius) & others
+        enough = np.minimum(others.sum(axis=1), k)
+        while len(few := np.flatnonzero(found.sum(axis=1) < enough)):  # a query far from all others looks wider
+            radius += len(index.starts)
+            found[few] = index.within(asked[few], radius) & others[few]
         products = np.where(found, some @ vectors.T, -np.inf)
         least = np.partition(products, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(some), -np.inf)
         # A matrix product rounds by position; sums row by row make equal vectors tie.
@@ -109,8 +114,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, recall: flo
     `vectors` has `vec_id` and `embedding`; the queries are those rows of it that
     `is_query` selects. Queries and rows meet in blocks, of which every pair is
     one task. Ties go to the smaller vec_id. Vectors that are NULL, zero, of an
-    unusual length or not finite take no part; a query with fewer than k
-    others gets all that the index finds.
+    unusual length or not finite take no part. Every query gets k rows, or all
+    others if they are fewer.
     """
     length = dimension(vectors)
     schema = "query_id long, vec_id long, score double"
@@ -118,8 +123,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, recall: flo
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     codes = learn_codes(sample, k, recall)
-    if len(sample) <= k:
-        codes = BinaryCodes(codes.axes, 64)
 
     rows = vectors.select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("asks"))
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()

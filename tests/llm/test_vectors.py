@@ -40,6 +40,15 @@ def test_search_finds_nearest(spark, vectors):
     assert hamming_search.nearest_neighbours(_frame(spark, vectors).limit(0), F.lit(True), k=5).count() == 0
 
 
+def test_search_gives_far_queries_their_neighbours_too(spark, vectors):
+    away = -vectors.mean(axis=0) * 50
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate([*vectors.tolist(), away.tolist()])], SCHEMA)
+    got = hamming_search.nearest_neighbours(rows, F.col("vec_id") == len(vectors), k=200, recall=0.1)
+    assert got.count() == 200
+    few = hamming_search.nearest_neighbours(rows.where("vec_id < 4"), F.lit(True), k=20)
+    assert few.count() == 12
+
+
 @pytest.mark.parametrize("block_rows", [2048, 7])
 def test_near_duplicates_match_all_pairs(spark, vectors, block_rows):
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
