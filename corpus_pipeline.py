@@ -18,6 +18,15 @@ from eventlake.session import written
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """Put a key of id and text in place of doc_id, which rows may share or lack."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("doc_id").alias("own_id"), *COLUMNS[1:])
+
+
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("own_id").alias("doc_id"), *COLUMNS[1:])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that score below 0.3 for toxicity."""
     model = toxicity.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
@@ -25,15 +34,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its runs of five words."""
-    groups = ngram_join.similar_documents(docs, size=5, percent=80)
-    extra = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one document of each group that shares 80 % of its runs of five words.
+
+    Of rows with the same doc_id and text, one stays. Texts without words are in no group.
+    """
+    docs = _with_row_keys(docs)
+    groups = written(ngram_join.similar_documents(docs, size=5, percent=80), "near-duplicate-groups")
+    kept = docs.join(groups.where("doc_id != component_id"), "doc_id", "left_anti")
+    # Few rows repeat, so only their texts are shuffled.
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return _with_own_ids(kept.join(repeated, "doc_id", "left_anti").union(once))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    clean = secret_scan.redact(docs.select(*COLUMNS), secret_scan.find_secrets(docs))
+    docs = _with_row_keys(docs)
+    clean = _with_own_ids(secret_scan.redact(docs, secret_scan.find_secrets(docs)))
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
