@@ -1,15 +1,16 @@
-"""Find passages that repeat across documents, with a sparse suffix array.
-
-A suffix array of a whole corpus is far larger than the corpus, so only the
-suffixes at minimisers are kept: in every window as long as the shortest
-passage sought, the place whose next ANCHOR_WORDS words have the smallest hash.
-The choice depends on the words alone, so a repeated passage has its suffixes
-kept at the same places in all its copies.
-
-Suffixes that share their first words with another document's are sorted by
-the words that follow. Each is compared with its nearest neighbours of other
-documents, and the match is extended word by word to the right and left.
-Suffixes lie densely enough for their matches to cover a longer passage whole.
+"""Find passages that repeat across documents, by what suffixes begin with.
+
+A passage repeats where two documents have suffixes that begin with the same
+words, as many as the shortest passage sought. All suffixes of a corpus are far
+more than the corpus, so those that can't repeat are left out first: in every
+window as long as the shortest passage, one place is chosen, the one whose next
+ANCHOR_WORDS words have the smallest hash. The choice depends on the words
+alone, so a window that repeats has the same anchor in all its copies.
+
+The suffixes whose first window has a repeated anchor are grouped by a hash of
+that window. Those that several documents hold are the repeated passages; the
+windows of a longer one overlap and become one. No passage is lost, and none is
+found by chance but for collisions of 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,42 +26,21 @@ from eventlake.llm import words
 from eventlake.session import written
 
 ANCHOR_WORDS = 16
-# Suffixes that a task sorts and compares, of about 400 bytes each.
-TASK_ROWS = 100_000
 
 
-def minimisers(hashes: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The kept places of a text, and the hashes of the words from there."""
-    if len(hashes) < shortest:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    anchors = words.shingle_hashes(hashes, ANCHOR_WORDS)
-    windows = np.lib.stride_tricks.sliding_window_view(anchors, shortest - ANCHOR_WORDS + 1)
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return places, anchors[places]
-
-
-def match_neighbours(document: np.ndarray, position: np.ndarray, right: np.ndarray, left: np.ndarray,
-                     shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Long enough matches of sorted suffixes: document, other document, first word and end.
+def minimisers(hashes: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of a text, each with the first and the end of the windows that choose it.
 
-    `right` holds the words from each suffix's start, `left` those before it, the
-    nearest first, with 0 beyond the text.
+    Windows have `shortest` words and are numbered by their first word.
     """
-    def length(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        differs = (a != b) | (a == 0)
-        return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
-
-    new = np.flatnonzero(np.insert(document[1:] != document[:-1], 0, True)) if len(document) else np.empty(0, np.int64)
-    run = np.searchsorted(new, np.arange(len(document)), side="right") - 1
-    out = []
-    for other in (new[run] - 1, np.append(new, len(document))[run + 1]):
-        own = np.flatnonzero((other >= 0) & (other < len(document)))
-        other = other[own]
-        after, before = length(right[own], right[other]), length(left[own], left[other])
-        long = after + before >= shortest
-        own, after, before = own[long], after[long], before[long]
-        out.append((document[own], document[other[long]], position[own] - before, position[own] + after))
-    return tuple(np.concatenate(parts) for parts in zip(*out))
+    if len(hashes) < shortest:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    size = min(ANCHOR_WORDS, shortest)
+    anchors = words.shingle_hashes(hashes, size)
+    windows = np.lib.stride_tricks.sliding_window_view(anchors, shortest - size + 1)
+    places = windows.argmin(axis=1) + np.arange(len(windows))  # never falls
+    first = np.flatnonzero(np.insert(places[1:] != places[:-1], 0, True))
+    return first, np.append(first[1:], len(places)), anchors[places[first]]
 
 
 def repeated_passages(documents: DataFrame, shortest: int = 50) -> DataFrame:
@@ -71,87 +51,49 @@ def repeated_passages(documents: DataFrame, shortest: int = 50) -> DataFrame:
     one of the documents that share part of it. Overlapping passages are one.
     Words are compared without regard to the case of A to Z. NULL and short texts
     have no passages. Rows that share a doc_id count as one document.
-
-    A passage of `shortest` + 34 words is always found. A shorter one can be missed
-    when a document that holds only its later part, and more after it, sorts
-    between its copies.
     """
-    before_words = shortest - ANCHOR_WORDS
-
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
-            places, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-            for hashes in _texts(batch):
-                place, found = minimisers(hashes, shortest)
-                places.append(place)
-                anchors.append(found)
-            owners = np.repeat(np.arange(batch.num_rows), [len(place) for place in places[1:]])
+            found = [minimisers(hashes, shortest) for hashes in _texts(batch)]
+            owners = np.repeat(np.arange(batch.num_rows), [len(first) for first, _, _ in found])
+            first, end, anchors = (np.concatenate(parts) for parts in zip(*found))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owners)), pa.array(np.concatenate(places)),
-                 pa.array(np.concatenate(anchors).view(np.int64))], ["doc_id", "position", "anchor"])
+                [batch.column("doc_id").take(pa.array(owners)), pa.array(first), pa.array(end),
+                 pa.array(anchors.view(np.int64))], ["doc_id", "first", "end", "anchor"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
-            keys, found = [], []
-            for key, places, hashes in zip(batch.column("doc_id").to_pylist(), batch.column("positions").to_pylist(),
-                                           _texts(batch)):
-                short = (hashes >> np.uint64(32)).astype("<u4") | np.uint32(1)
-                padded = np.concatenate([np.zeros(before_words, "<u4"), short, np.zeros(shortest, "<u4")])
-                for place in places:
-                    at = place + before_words
-                    keys.append(key)
-                    found.append((place, padded[at:at + shortest].tobytes(), padded[place:at][::-1].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), *(pa.array([row[k] for row in found], kind) for k, kind in
-                                               enumerate((pa.int64(), pa.binary(), pa.binary())))],
-                ["doc_id", "position", "right", "left"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Matches within a sorted range, and the suffixes at its edges for the next round."""
-        rows = pa.Table.from_batches(batches, schema=suffix_schema).combine_chunks()
-        if not rows.num_rows:
-            return
-        document, position = rows.column("doc_id").to_numpy(), rows.column("position").to_numpy()
-        right, left = (np.frombuffer(b"".join(rows.column(name).to_pylist()), "<u4").reshape(rows.num_rows, -1)
-                       for name in ("right", "left"))
-        found = match_neighbours(document, position, right, left, shortest)
-        nothing = pa.nulls(len(found[0]), pa.binary())
-        yield pa.RecordBatch.from_arrays([*map(pa.array, found), nothing, nothing], names)
-        changes = np.flatnonzero(document[1:] != document[:-1])
-        first, last = (changes[0] + 1, changes[-1]) if len(changes) else (len(document), -1)
-        at = np.arange(len(document))
-        edge = rows.filter(pa.array((at <= first) | (at >= last)))
-        none = pa.nulls(edge.num_rows, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column for column in
-             (edge.column("doc_id"), none, edge.column("position"), none, edge.column("right"), edge.column("left"))],
-            names)
-
-    names = ["doc_id", "other_id", "first_word", "end_word", "right", "left"]
-    suffix_schema = pa.schema([("doc_id", pa.int64()), ("position", pa.int64()),
-                               ("right", pa.binary()), ("left", pa.binary())])
+            owners, places, found = [], [], []
+            for owner, (ranges, hashes) in enumerate(zip(batch.column("ranges"), _texts(batch))):
+                if len(hashes) < shortest:
+                    continue
+                windows = words.shingle_hashes(hashes, shortest)
+                chosen = np.zeros(len(windows) + 1, np.int64)
+                for name, step in (("first", 1), ("end", -1)):
+                    bounds = ranges.values.field(name).to_numpy()
+                    # Rows that share a doc_id share their ranges, whatever their lengths.
+                    np.add.at(chosen, np.minimum(bounds, len(windows)), step)
+                place = np.flatnonzero(np.cumsum(chosen[:-1]))
+                owners.append(np.full(len(place), owner))
+                places.append(place)
+                found.append(windows[place])
+            if owners:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(np.concatenate(owners))), pa.array(np.concatenate(places)),
+                     pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "first_word", "window"])
+
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    anchors = written(documents.mapInArrow(anchor, "doc_id long, position long, anchor long"), "anchors")
-    # As a table of its own, so that a join can split an anchor with very many suffixes.
-    repeated = written(anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                       .where("a < b").select("anchor"), "repeated-anchors")
-    places = (anchors.join(repeated, "anchor", "left_semi").groupBy("doc_id")
-              .agg(F.collect_set("position").alias("positions")))  # one document's
-    suffixes = written(documents.join(places, "doc_id").mapInArrow(
-        cut, "doc_id long, position long, right binary, left binary"), "suffixes")
-
-    matches = None
-    while True:
-        ranges = suffixes.count() // TASK_ROWS + 1
-        order = ["right", "left", "doc_id", "position"]
-        compared = written(suffixes.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(
-            compare, "doc_id long, other_id long, first_word long, end_word long, right binary, left binary"), "matches")
-        found = compared.where("end_word is not null").drop("right", "left")
-        matches = found if matches is None else matches.union(found)
-        if ranges == 1:
-            break
-        suffixes = compared.where("end_word is null").select(
-            "doc_id", F.col("first_word").alias("position"), "right", "left")
+    anchors = written(documents.mapInArrow(anchor, "doc_id long, first long, end long, anchor long"), "anchors")
+    # As tables of their own, so that a join can split an anchor or a window with very many holders.
+    repeated = written(_held_by_several(anchors, "anchor").select("anchor"), "repeated-anchors")
+    ranges = (anchors.join(repeated, "anchor", "left_semi").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("first", "end")).alias("ranges")))  # one document's
+    windows = written(documents.join(ranges, "doc_id").mapInArrow(
+        cut, "doc_id long, first_word long, window long"), "windows")
+    shared = written(_held_by_several(windows, "window"), "repeated-windows")
+    matches = windows.join(shared, "window").select(
+        "doc_id", "first_word", (F.col("first_word") + shortest).alias("end_word"),
+        F.when(F.col("a") == F.col("doc_id"), F.col("b")).otherwise(F.col("a")).alias("other_id"))
 
     in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")  # one document's
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -164,6 +106,11 @@ def repeated_passages(documents: DataFrame, shortest: int = 50) -> DataFrame:
                     "other_id"))
 
 
+def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that more than one document holds, with the smallest (a) and largest (b) doc_id."""
+    return rows.groupBy(key).agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+
+
 def _texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Word hashes of each text."""
     data, bounds = words.text_bytes(batch.column("text"))
