@@ -3,9 +3,9 @@
 A passage repeats where two documents have suffixes that begin with the same
 words, as many as the shortest passage sought. All suffixes of a corpus are far
 more than the corpus, so those that can't repeat are left out first: in every
-window as long as the shortest passage, one place is chosen, the one whose next
-ANCHOR_WORDS words have the smallest hash. The choice depends on the words
-alone, so a window that repeats has the same anchor in all its copies.
+window as long as the shortest passage, the smallest hash of ANCHOR_WORDS words
+in a row is its anchor. It depends on the words alone, so a window that repeats
+has the same anchor in all its copies.
 
 The suffixes whose first window has a repeated anchor are grouped by a hash of
 that window. Those that several documents hold are the repeated passages; the
@@ -31,16 +31,17 @@ ANCHOR_WORDS = 16
 def minimisers(hashes: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of a text, each with the first and the end of the windows that choose it.
 
-    Windows have `shortest` words and are numbered by their first word.
+    Windows have `shortest` words and are numbered by their first word. A long run
+    of one word has a single anchor.
     """
     if len(hashes) < shortest:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     size = min(ANCHOR_WORDS, shortest)
     anchors = words.shingle_hashes(hashes, size)
     windows = np.lib.stride_tricks.sliding_window_view(anchors, shortest - size + 1)
-    places = windows.argmin(axis=1) + np.arange(len(windows))  # never falls
-    first = np.flatnonzero(np.insert(places[1:] != places[:-1], 0, True))
-    return first, np.append(first[1:], len(places)), anchors[places[first]]
+    chosen = windows.min(axis=1)
+    first = np.flatnonzero(np.insert(chosen[1:] != chosen[:-1], 0, True))
+    return first, np.append(first[1:], len(chosen)), chosen[first]
 
 
 def repeated_passages(documents: DataFrame, shortest: int = 50) -> DataFrame:
@@ -63,7 +64,7 @@ def repeated_passages(documents: DataFrame, shortest: int = 50) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
-            owners, places, found = [], [], []
+            owners, places, ends, found = [], [], [], []
             for owner, (ranges, hashes) in enumerate(zip(batch.column("ranges"), _texts(batch))):
                 if len(hashes) < shortest:
                     continue
@@ -74,13 +75,18 @@ def repeated_passages(documents: DataFrame, shortest: int = 50) -> DataFrame:
                     # Rows that share a doc_id share their ranges, whatever their lengths.
                     np.add.at(chosen, np.minimum(bounds, len(windows)), step)
                 place = np.flatnonzero(np.cumsum(chosen[:-1]))
-                owners.append(np.full(len(place), owner))
-                places.append(place)
-                found.append(windows[place])
+                own = windows[place]
+                # Equal windows in a row, as in a long run of one word, are one entry.
+                new = np.append(True, (own[1:] != own[:-1]) | (np.diff(place) > 1))[:len(place)]
+                owners.append(np.full(new.sum(), owner))
+                places.append(place[new])
+                ends.append(place[np.append(new[1:], True)[:len(place)]] + shortest)
+                found.append(own[new])
             if owners:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(np.concatenate(owners))), pa.array(np.concatenate(places)),
-                     pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "first_word", "window"])
+                     pa.array(np.concatenate(ends)), pa.array(np.concatenate(found).view(np.int64))],
+                    ["doc_id", "first_word", "end_word", "window"])
 
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     anchors = written(documents.mapInArrow(anchor, "doc_id long, first long, end long, anchor long"), "anchors")
@@ -89,10 +95,10 @@ def repeated_passages(documents: DataFrame, shortest: int = 50) -> DataFrame:
     ranges = (anchors.join(repeated, "anchor", "left_semi").groupBy("doc_id")
               .agg(F.collect_list(F.struct("first", "end")).alias("ranges")))  # one document's
     windows = written(documents.join(ranges, "doc_id").mapInArrow(
-        cut, "doc_id long, first_word long, window long"), "windows")
+        cut, "doc_id long, first_word long, end_word long, window long"), "windows")
     shared = written(_held_by_several(windows, "window"), "repeated-windows")
     matches = windows.join(shared, "window").select(
-        "doc_id", "first_word", (F.col("first_word") + shortest).alias("end_word"),
+        "doc_id", "first_word", "end_word",
         F.when(F.col("a") == F.col("doc_id"), F.col("b")).otherwise(F.col("a")).alias("other_id"))
 
     in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")  # one document's
