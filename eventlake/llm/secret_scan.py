@@ -1,10 +1,11 @@
 """Find secrets in texts: a wide pattern proposes, a random forest disposes.
 
 Any long run of token characters that mixes in digits or inner capitals is a
-candidate. Most are harmless: numbers, addresses, identifiers, long words. A
-forest trained on labelled findings removes these by the candidate's length,
-its character transitions, how much of it common words cover, whether it looks
-like a path or an address, and the words beside it.
+candidate, and so is a shorter one assigned to a credential's name. Most are
+harmless: numbers, addresses, identifiers, long words. A forest trained on
+labelled findings removes these by the candidate's length, its character
+transitions, how much of it common words cover, whether it looks like a path or
+an address, and the words beside it.
 
 Where no findings have been reviewed by hand, `label_by_rule` labels those that
 are clear: a random-looking value assigned to a credential's name is a secret;
@@ -40,15 +41,34 @@ CREDENTIAL_NAMES = ("token", "secret", "password", "passwd", "pwd", "apikey", "a
 FEATURES = ("length", "transitions", "digits", "capitals", "letters", "entropy", "hexadecimal", "dictionary",
             "separators", "address", "assigned", "quoted", "credential", "words_before")
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9_+/=.@\-]{16,}")
+# "=" ends a value as padding; elsewhere it stands between a name and its value.
+_PADDING = r"(?:={1,2}(?![A-Za-z0-9_+/=.@\-]))?"
+_CANDIDATE = re.compile(r"[A-Za-z0-9_+/.@\-]{16,}" + _PADDING)
+# Passwords have more signs; "&" ends a value where another name follows.
+_VALUE = re.compile(r"[=:]\s*[\"']?((?:[A-Za-z0-9_+/.@\-!#$%^*~?]|&(?![\w.\-]*=)){6,}" + _PADDING + ")")
 _MIXED = re.compile(r"\d|[a-z][A-Z]")
 _ADDRESS = re.compile(r"@|://|^www\.|^(?:\d{1,3}\.){3}\d{1,3}$|\.(?:com|org|net|html?|py|json)\b")
 _ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 _NAME = re.compile("|".join(CREDENTIAL_NAMES), re.IGNORECASE)
+_NAMED = re.compile(rf"(?:{'|'.join(CREDENTIAL_NAMES)})[\w.\-]*[\"'\])]*\s*$", re.IGNORECASE)
 _KINDS = str.maketrans({c: k for k, chars in (("0", "0123456789"), ("a", "abcdefghijklmnopqrstuvwxyz"),
                                               ("A", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")) for c in chars})
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """First character and end of each candidate in a text."""
+    named = [found.span(1) for found in _VALUE.finditer(text)
+             if _NAMED.search(text[max(found.start() - CONTEXT_CHARS, 0):found.start()])]
+    found, last = [], 0
+    for start, end in sorted([*named, *(run.span() for run in _CANDIDATE.finditer(text))],
+                             key=lambda span: (span[0], -span[1])):
+        if start >= last:  # a run of token characters in a named value is part of it
+            last = end
+            if _MIXED.search(text, start, end):
+                found.append((start, end))
+    return found
+
+
 def features(found: str, before: str, after: str, dictionary: frozenset[str]) -> list[float]:
     """FEATURES of a candidate and the text around it."""
     size, kinds = len(found), found.translate(_KINDS)
@@ -81,11 +101,10 @@ def candidates(documents: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [
-                (key, found.start(), found.end(),
-                 features(found.group(), text[max(found.start() - CONTEXT_CHARS, 0):found.start()],
-                          text[found.end():found.end() + CONTEXT_CHARS], shared.value))
+                (key, start, end, features(text[start:end], text[max(start - CONTEXT_CHARS, 0):start],
+                                           text[end:end + CONTEXT_CHARS], shared.value))
                 for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                for found in _CANDIDATE.finditer(text or "") if _MIXED.search(found.group())]
+                for start, end in spans(text or "")]
             kinds = (batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)],
                                              ["doc_id", "start", "end", "features"])
@@ -95,15 +114,23 @@ def candidates(documents: DataFrame, dictionary: frozenset[str]) -> DataFrame:
         scan, f"doc_id {kind}, start long, end long, features array<double>")
 
 
-def label_by_rule(findings: DataFrame) -> DataFrame:
-    """Add `label` to the findings that are clear: 1 for a secret, 0 for none; leave out the others."""
+def _clear_label() -> Column:
+    """1 for a clear secret, 0 for clearly none, otherwise NULL."""
     def value(name: str) -> Column:
         return F.col("features")[FEATURES.index(name)]
 
-    random = (value("entropy") > 3) & (value("dictionary") < 0.3) & (value("transitions") > 0.2) & (value("address") == 0)
+    most = F.log2(value("length"))  # entropy that a value of this length can have
+    random = (value("entropy") > F.least(F.lit(3.0), 0.8 * most)) & (value("dictionary") < 0.3)
+    random = random & (value("transitions") > 0.2) & (value("address") == 0)
     secret = random & (value("credential") == 1) & (value("assigned") == 1)
-    harmless = (value("address") == 1) | (value("digits") == 1) | (value("dictionary") >= 0.5) | (value("entropy") < 2.5)
-    return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
+    harmless = (value("address") == 1) | (value("digits") == 1) | (value("dictionary") >= 0.5)
+    harmless = harmless | (value("entropy") < F.least(F.lit(2.5), 0.7 * most))
+    return F.when(secret, 1.0).when(harmless, 0.0)
+
+
+def label_by_rule(findings: DataFrame) -> DataFrame:
+    """Add `label` to the findings that are clear: 1 for a secret, 0 for none; leave out the others."""
+    return findings.withColumn("label", _clear_label()).where("label is not null")
 
 
 def train(findings: DataFrame, rows: int = TRAINING_ROWS) -> RandomForestClassificationModel | None:
@@ -122,17 +149,18 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, least:
     """Secrets in whole texts, as (doc_id, start, end, score), in characters from 0.
 
     `labelled` has findings with `features` and `label`; without it, the clear
-    ones among the candidates teach the forest. A NULL text has none; where there
+    ones among the candidates teach the forest, and clear secrets count even if the
+    forest saw too few of their form. A NULL text has none; where there
     is nothing to learn from, every candidate that the rules call a secret counts.
     """
     found = written(candidates(documents, common_words(documents)), "secret-candidates")
-    labelled = label_by_rule(found) if labelled is None else labelled
-    forest = train(labelled)
+    clear = F.when(_clear_label() == 1, 1.0) if labelled is None else F.lit(None).cast("double")
+    forest = train(label_by_rule(found) if labelled is None else labelled)
     if forest is None:
         return label_by_rule(found).where("label = 1").select("doc_id", "start", "end", F.col("label").alias("score"))
     scored = forest.transform(found.withColumn("vector", array_to_vector("features")))
-    return (scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= least)
-            .select("doc_id", "start", "end", "score"))
+    return (scored.withColumn("score", F.greatest(vector_to_array("probability")[1], clear))
+            .where(F.col("score") >= least).select("doc_id", "start", "end", "score"))
 
 
 def redact(documents: DataFrame, secrets: DataFrame) -> DataFrame:
