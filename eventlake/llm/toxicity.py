@@ -1,9 +1,10 @@
 """Score texts for toxicity with boosted trees over a few dense features.
 
 The lexicon is learned: words that labelled toxic texts hold far more often
-than others, in any language. The features are how densely a text uses such
-words and how strong they are, how near they stand to a second person, and the
-rates of capitals, punctuation and obfuscated words. Isotonic regression on
+than others, in any language, and stems whose longer forms they hold, so that
+a form not seen in training counts too. The features are how densely a text
+uses such words and how strong they are, how near they stand to a second person,
+and the rates of capitals, punctuation and obfuscated words. Isotonic regression on
 labelled texts that the trees haven't seen turns the trees' margin into a
 probability.
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.words import slices
@@ -33,6 +34,11 @@ from eventlake.session import written
 TRAINING_ROWS = 10_000
 LEXICON_WORDS = 5_000
 FOLDS = 4
+# Letters of a stem. In the lexicon, a stem ends with STEM_MARK and stands for longer words only.
+STEM_LETTERS = range(4, 8)
+STEM_MARK = "-"
+# Words whose weights a task remembers, about 100 bytes each.
+REMEMBERED_WORDS = 500_000
 # A lexicon word is at least e**1.5 times as likely in a toxic text, and in three of them.
 LEAST_WEIGHT = 1.5
 LEAST_TEXTS = 3
@@ -48,11 +54,36 @@ _CAPITALS = np.arange(ord("A"), ord("Z") + 1)
 _PUNCTUATION = np.array([b for b in range(33, 127) if not chr(b).isalnum()])
 
 
-def features(text: str, lexicon: dict[str, float]) -> list[float]:
+class WordWeights:
+    """Words' weights by a lexicon: the largest of a word's own and its stems'. Each word is looked up once."""
+
+    def __init__(self, lexicon: dict[str, float]):
+        self.lexicon = lexicon
+        self.seen: set[str] = set()
+        self.toxic: dict[str, float] = {}
+
+    def among(self, spoken: list[str]) -> dict[str, float]:
+        """Weights of at least these words; one without a weight is left out."""
+        if len(self.seen) >= REMEMBERED_WORDS:
+            self.seen.clear()
+            self.toxic.clear()
+        new = set(spoken) - self.seen
+        self.seen |= new
+        for word in new:
+            forms = [word, *(word[:n] + STEM_MARK for n in STEM_LETTERS if n < len(word))]
+            if weight := max(self.lexicon.get(form, 0.0) for form in forms):
+                self.toxic[word] = weight
+        return self.toxic
+
+
+def features(text: str, word_weights: WordWeights) -> list[float]:
     """A text's features; an empty text has zeros."""
     spoken = _WORD.findall(text.lower())
     count, size = max(len(spoken), 1), max(len(text), 1)
-    hits = [(at, lexicon[word]) for at, word in enumerate(spoken) if word in lexicon]
+    toxic = word_weights.among(spoken)
+    hits = []
+    if not toxic.keys().isdisjoint(spoken):
+        hits = [(at, toxic[word]) for at, word in enumerate(spoken) if word in toxic]
     weights = [weight for _, weight in hits]
     near = sum(not SECOND_PERSON.isdisjoint(spoken[max(at - NEAR_WORDS, 0):at + NEAR_WORDS + 1]) for at, _ in hits)
     signs = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
@@ -81,9 +112,10 @@ def _with_features(documents: DataFrame, lexicons: list[dict[str, float]]) -> Da
     names = documents.columns
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = [WordWeights(lexicon) for lexicon in shared.value]
         for batch in slices(batches):
             folds = batch.column("_fold").to_pylist() if "_fold" in names else [0] * batch.num_rows
-            found = [features(text or "", shared.value[fold])
+            found = [features(text or "", weights[fold])
                      for text, fold in zip(batch.column("text").to_pylist(), folds)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.float64()))],
                                              [*names, "_features"])
@@ -92,6 +124,12 @@ def _with_features(documents: DataFrame, lexicons: list[dict[str, float]]) -> Da
     return documents.mapInArrow(extract, schema).withColumn("_features", array_to_vector("_features"))
 
 
+def _stems(spoken: Column, letters: int) -> Column:
+    """The first letters of all longer words, marked as stems."""
+    return F.transform(F.filter(spoken, lambda word: F.length(word) > letters),
+                       lambda word: F.concat(F.substring(word, 1, letters), F.lit(STEM_MARK)))
+
+
 def learn_lexicons(labelled: DataFrame) -> list[dict[str, float]]:
     """Weights of toxic words by all rows, then by the rows outside each fold.
 
@@ -101,7 +139,8 @@ def learn_lexicons(labelled: DataFrame) -> list[dict[str, float]]:
     counts = [F.count_if((F.col("_fold") == fold) & (F.col("toxic") == toxic)) for fold, toxic in groups]
     texts = np.array(labelled.agg(*counts).first(), float)
     spoken = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    by_word = labelled.select("_fold", "toxic", F.explode(spoken).alias("word")).where("word != ''").groupBy("word")
+    forms = F.array_distinct(F.concat(spoken, *(_stems(spoken, letters) for letters in STEM_LETTERS)))
+    by_word = labelled.select("_fold", "toxic", F.explode(forms).alias("word")).where("word != ''").groupBy("word")
     toxic, clean = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
     rate = (toxic / max(texts[::2].sum(), 1)) / ((clean + 1) / max(texts[1::2].sum(), 1))
     rows = (by_word.agg(toxic.alias("texts"), rate.alias("rate"), F.array(*counts).alias("counts"))
