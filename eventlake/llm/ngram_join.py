@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,19 +63,17 @@ def _spare(size):
     return size // 12
 
 
-def _candidates(documents: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The classes that have enough of their smallest hashes in common with others."""
-    entries = classes.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + F.col("n_shingles") / 12 + 1)).first()[0]
-    columns = int((entries or 0) // COLUMN_ENTRIES) + 1
+def _smallest_hashes(documents: DataFrame, size: int, percent: int, columns: int) -> DataFrame:
+    """Smallest hashes of a slice's sets, by column block.
 
+    A hash that several sets of the slice hold is known to be common: these
+    entries stay together under a negative number of the slice's own, and one
+    without a set stands for them elsewhere, so a common n-gram has an entry per
+    slice.
+    """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Smallest hashes of a slice's sets, by column block.
-
-        A hash that several sets of the slice hold is known to be common: these
-        entries stay together under a negative number, and one without a set
-        stands for them elsewhere, so a common n-gram has an entry per slice.
-        """
         seen: set[int] = set()
+        task = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(words.slices(batches)):
             hashes, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for ngrams in ngram_sets(batch.column("text"), size):
@@ -90,7 +89,7 @@ def _candidates(documents: DataFrame, classes: DataFrame, size: int, percent: in
             again = h[1:] == h[:-1]
             common = np.append(again, False) | np.insert(again, 0, False)[:len(h)]
             stand_ins = h[common & ~np.insert(again, 0, False)[:len(h)]]
-            rows = [(-1 - number, h[common], owner[common])] if common.any() else []
+            rows = [(-1 - task - number, h[common], owner[common])] if common.any() else []
             h = np.concatenate([h[~common], stand_ins])
             owner = np.concatenate([owner[~common], np.zeros(len(stand_ins), np.int64)])
             column = (h >> np.uint64(32)) * np.uint64(columns) >> np.uint64(32)
@@ -98,10 +97,18 @@ def _candidates(documents: DataFrame, classes: DataFrame, size: int, percent: in
             cuts = np.searchsorted(column[order], np.arange(columns + 1))
             rows += [(i, h[part], owner[part]) for i in range(columns) if len(part := order[cuts[i]:cuts[i + 1]])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row[0] for row in rows], pa.int32()),
+                [pa.array([row[0] for row in rows], pa.int64()),
                  *(pa.array([row[k].tobytes() for row in rows], pa.binary()) for k in (1, 2))],
                 ["column", "hashes", "owners"])
 
+    return documents.select("text").mapInArrow(spread, "column long, hashes binary, owners binary")
+
+
+def _candidates(documents: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The classes that have enough of their smallest hashes in common with others."""
+    entries = classes.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + F.col("n_shingles") / 12 + 1)).first()[0]
+    columns = int((entries or 0) // COLUMN_ENTRIES) + 1
+
     def count_common(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
         h = np.frombuffer(b"".join(block.column("hashes").to_pylist()), np.uint64)
         owner = np.frombuffer(b"".join(block.column("owners").to_pylist()), np.int64)
@@ -116,7 +123,7 @@ def _candidates(documents: DataFrame, classes: DataFrame, size: int, percent: in
             owner = owner[owner != 0]
         return pa.table(np.unique(owner, return_counts=True), ["digest", "common"])
 
-    common = (documents.select("text").mapInArrow(spread, "column int, hashes binary, owners binary")
+    common = (_smallest_hashes(documents, size, percent, columns)
               .groupBy("column").applyInArrow(count_common, "digest long, common long")
               .groupBy("digest").agg(F.sum("common").alias("common")))
     smallest_partner = F.ceil(F.col("n_shingles") * percent / 100)
