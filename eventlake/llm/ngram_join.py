@@ -33,9 +33,9 @@ from eventlake.llm.groups import connected_components, local_components, paired_
 from eventlake.session import written
 
 # n-grams that a task holds at a time, of many documents or of one block's.
-COLUMN_ENTRIES = 2_000_000
+COLUMN_ENTRIES = 1_000_000
 BLOCK_ENTRIES = 500_000
-BLOCK_ROWS = 1_500
+BLOCK_ROWS = 750
 TILE_COLUMNS = 4_096
 
 

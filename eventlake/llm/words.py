@@ -9,7 +9,6 @@ have 64 bits and are the same in every process.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,15 @@ import pyarrow.compute as pc
 
 # Text bytes handled at a time; one longer text makes a slice of its own.
 SLICE_BYTES = 4 << 20
+# Bytes hashed at a time, since every byte needs several 64-bit numbers meanwhile.
+HASHED_BYTES = 1 << 16
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_STEP = 0x9E3779B97F4A7C13  # odd, so that its powers have inverses modulo 2**64
+_STEP = 0x9E3779B97F4A7C13
+# What a byte's key is multiplied with at each of the first places of a word.
+_PLACES = 1 << 12
+_POWERS = np.cumprod(np.insert(np.full(_PLACES - 1, _STEP, np.uint64), 0, 1), dtype=np.uint64)
 _BYTE_KEYS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64, 256, np.uint64)
 _BYTE_KEYS[ord("A"):ord("Z") + 1] = _BYTE_KEYS[ord("a"):ord("z") + 1]
 
@@ -32,14 +36,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The step's powers and their inverses, modulo 2**64."""
-    steps = np.ones((2, size), np.uint64)
-    steps[:, 1:] = np.array([[_STEP], [pow(_STEP, -1, 2**64)]], np.uint64)
-    return tuple(np.cumprod(steps, axis=1, dtype=np.uint64))
-
-
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about SLICE_BYTES of text."""
     for batch in batches:
@@ -61,9 +57,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of each word, and the number of words before each text."""
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+def word_spans(data: np.ndarray, bounds: np.ndarray,
+               in_word: np.ndarray = ~_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each word, and the number of words before each text.
+
+    `in_word` tells for each of the 256 bytes whether words consist of it.
+    """
+    inside = np.concatenate([[False], in_word[data], [False]])
     starts, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = bounds[:-1][np.diff(bounds) > 0]
     starts[edges] = inside[1:-1][edges]
@@ -75,11 +75,21 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, from its bytes and their places in it."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    powers, inverses = _powers(max(2 * SLICE_BYTES, 1 << len(data).bit_length()))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_KEYS[data] * powers[:len(data)], dtype=np.uint64)])
-    return mix((total[ends] - total[starts]) * inverses[starts])
+    total = np.zeros(len(starts), np.uint64)
+    for begin in range(0, len(data), HASHED_BYTES):
+        end = min(begin + HASHED_BYTES, len(data))
+        here = slice(np.searchsorted(ends, begin, "right"), np.searchsorted(starts, end))
+        if here.start >= here.stop:
+            continue
+        first = np.maximum(starts[here], begin)  # a word may begin in an earlier part
+        place = np.arange(first[0], end) - np.repeat(starts[here], np.diff(first, append=end))
+        keys = _BYTE_KEYS[data[first[0]:end]] * _POWERS[place & (_PLACES - 1)]
+        if place.max() >= _PLACES:
+            turns = range(place.max() // _PLACES + 1)
+            keys *= np.array([pow(_STEP, _PLACES * turn, 2**64) for turn in turns], np.uint64)[place // _PLACES]
+        edges = np.stack([first, np.minimum(ends[here], end)], axis=1).ravel() - first[0]
+        total[here] += np.add.reduceat(np.append(keys, np.uint64(0)), edges)[::2]
+    return mix(total)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
