@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.session import shared_root
+
 
 def paired_blocks(rows: DataFrame, group: list[str], member: str, blocks: Column) -> DataFrame:
     """Cut each group into blocks and pair them, so that any two members meet.
@@ -49,6 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         nearest = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         return edges.join(nearest, "a").where(keep).select(F.col("b").alias("a"), F.col("low").alias("b"))
 
+    shared_root(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     state = None
     while True:

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.session import written
+
 # A source's mix differs from its target by half a bin or half a document at most.
 BINS = 4096
 
@@ -76,8 +78,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column,
     """
     documents = documents.withColumn("size", size).drop("source_size", "target", "copies")
     draw = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(BINS)).cast("int")
-    bins = (documents.groupBy("source", draw.alias("bin")).agg(F.sum("size").alias("bin_size"))
-            .checkpoint())
+    bins = written(documents.groupBy("source", draw.alias("bin")).agg(F.sum("size").alias("bin_size")), "mix-bins")
     sizes = bins.groupBy("source").agg(F.sum("bin_size").alias("source_size"))
     targets = source_targets(sizes, weights, max_epochs)
 
@@ -91,8 +92,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column,
         .groupBy("t.source", "source_size", "target", "whole")
         .agg(best.alias("best"))
         # No bin at all may come nearer to the rest than any number of them.
-        .select(F.col("source").alias("_source"), "source_size", "target", "whole",
+        .select(F.col("source").alias("_source"), "source_size", "target", F.col("whole").alias("_whole"),
                 F.when(F.col("best.col1") < rest, F.col("best.bins")).otherwise(0).alias("_bins")))
-    copies = (F.col("whole") + (draw < F.col("_bins")).cast("int")).cast("int")
+    copies = (F.col("_whole") + (draw < F.col("_bins")).cast("int")).cast("int")
     return (documents.join(plan, documents["source"].eqNullSafe(plan["_source"]))
-            .withColumn("copies", copies).drop("_source", "_bins", "whole"))
+            .withColumn("copies", copies).drop("_source", "_bins", "_whole"))
