@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm import (
-    byte_bpe, hamming_search, mixing, ngram_join, pivot_index, secret_scan,
-    sharding, suffix_dedup, token_counts, toxicity,
+    byte_bpe, decontamination, fill_in_middle, hamming_search, mixing, ngram_join, pivot_index,
+    secret_scan, sharding, suffix_dedup, token_counts, toxicity,
 )
 
 
@@ -90,3 +90,18 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that occur in several documents."""
     return suffix_dedup.repeated_passages(_table(spark, tables_dir, "documents"), shortest=50)
+
+
+def reorder_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, as digests."""
+    return fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"), with_output=False)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items too, in passages of ten words."""
+    found = decontamination.contaminated_documents(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
