@@ -25,6 +25,7 @@ from eventlake.sinks.publish import publish
 from eventlake.sources import tables
 from eventlake.sources.bronze import folder_files, read_bronze
 from eventlake.sources.layers import read_layer
+from eventlake.streaming.flush import ingest_gathered, stop_when_written
 from eventlake.streaming.ingest import (
     CATCH_UP,
     TIMED_FLUSH,
@@ -372,6 +373,13 @@ def timed_flush(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, root).select("topic", "date", "hour", "value")
 
 
+def count_or_time_flush(spark: SparkSession, tables_dir: str, count: int = 5, delay_seconds: float = 20) -> DataFrame:
+    """The ingest writing a topic once `count` messages are pending or the first has waited; run until all is written."""
+    root, checkpoint = _stream_dirs(spark, "gathered")
+    stop_when_written(ingest_gathered(_messages(spark, tables_dir), root, checkpoint, count, delay_seconds))
+    return read_bronze(spark, root).select("topic", "date", "hour", "value")
+
+
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the three topics as read by the stream, values untouched."""
     root, checkpoint = _stream_dirs(spark, "topics")
