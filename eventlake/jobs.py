@@ -38,6 +38,9 @@ from eventlake.streaming.ingest import (
 from eventlake.streaming.topics import read_topics
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def silver_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All archived events as the 25-column silver table."""
     return _silver_events(tables.bronze_lines(spark, tables_dir))
@@ -290,9 +293,14 @@ def refresh_dates(spark: SparkSession, tables_dir: str, since: dt.datetime | Non
 
 
 def midpoint_written_at(lines: DataFrame) -> dt.datetime:
-    """Midpoint between the earliest and latest write time of the archive."""
-    row = lines.agg(F.min("written_at").alias("lo"), F.max("written_at").alias("hi")).first()
-    return row.lo + (row.hi - row.lo) / 2
+    """Midpoint between the earliest and latest write time of the archive, rounded down to a microsecond."""
+    return write_time(lines, 1, 2)
+
+
+def write_time(lines: DataFrame, part: int, parts: int) -> dt.datetime:
+    """The time at part / parts of the span from the first write to the last, in whole microseconds."""
+    low, high = lines.agg(F.min(F.unix_micros("written_at")), F.max(F.unix_micros("written_at"))).first()
+    return EPOCH + dt.timedelta(microseconds=low + (high - low) * part // parts)
 
 
 def partition_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from eventlake import schemas
 from eventlake.session import shared_root
 from eventlake.operators import gold as gold_ops
 from eventlake.operators.silver import bad_time_events, silver_events
-from eventlake.sinks.layers import refresh_partitions, register_table, write_layer
+from eventlake.sinks.layers import is_built, refresh_partitions, register_table, write_layer
 from eventlake.sources.layers import in_dates, read_layer
 
 SILVER = "silver_events"
@@ -66,8 +66,11 @@ def write_gold(spark: SparkSession, root: str, mode: str = "overwrite",
     """Compute the gold tables from the silver at `root` and write each by date.
 
     With `dates`, only those dates are recomputed and replaced ('refresh').
-    Without a silver layer it fails, and gold stays as it is.
+    Without a silver layer it fails, and gold stays as it is. In 'create' mode
+    silver is only read if a gold table is missing.
     """
+    if mode == "create" and all(is_built(spark, layer_path(root, name)) for name in schemas.GOLD_TABLES):
+        return dict.fromkeys(schemas.GOLD_TABLES, False)
     silver = read_layer(spark, layer_path(root, SILVER), schemas.SILVER, must_exist=True)
     if dates is not None:
         silver = silver.where(in_dates(dates))
@@ -97,7 +100,7 @@ def build_lake(lines: DataFrame, root: str, mode: str = "overwrite",
     """Build silver and the three gold tables from raw lines.
 
     'overwrite' replaces all four tables. 'create' leaves every table that
-    already holds data untouched and builds only the missing ones (a gold
+    a build made untouched, even one without rows, and builds only the missing ones (a gold
     table from the silver that exists).
     """
     spark = lines.sparkSession

@@ -3,8 +3,8 @@
 Three write modes:
 
 - 'overwrite' replaces whatever the location held;
-- 'create' writes only when the location holds no data files, so a retry
-  of a finished build changes nothing;
+- 'create' writes only when no table was built at the location, so a retry
+  of a finished build changes nothing, even if the table has no rows;
 - 'refresh' replaces only the partitions present in the new rows (dynamic
   partition overwrite), leaving every other partition's files untouched.
 
@@ -17,12 +17,15 @@ folder or one file per task and folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MODES = ("overwrite", "create", "refresh")
+# Written once a table is complete. Readers skip it, and an overwrite removes it with the rows.
+BUILT = "_built"
 
 
 def has_data(spark: SparkSession, path: str, suffix: str = "*.parquet") -> bool:
@@ -40,24 +43,35 @@ def has_data(spark: SparkSession, path: str, suffix: str = "*.parquet") -> bool:
         return False
 
 
+def is_built(spark: SparkSession, path: str) -> bool:
+    """Whether `write_layer` finished a table at this location, with rows or without."""
+    try:
+        return bool(spark.read.text(f"{path}/{BUILT}").count())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def write_layer(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "overwrite",
                 cluster_by: Sequence[str] = ()) -> bool:
     """Write a layer as Parquet partitioned by `partition_cols`.
 
     `cluster_by` sorts rows within each file (e.g. by topic) so Parquet
     min/max statistics let readers skip row groups. Returns whether
-    anything was written (False only in 'create' mode on existing data).
+    anything was written (False only in 'create' mode where a table exists).
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     spark = df.sparkSession
-    if mode == "create" and has_data(spark, path):
+    if mode == "create" and is_built(spark, path):
         return False
     out = df.hint("rebalance", *partition_cols)
     if cluster_by:
         out = out.sortWithinPartitions(*partition_cols, *cluster_by)
     replaces = "dynamic" if mode == "refresh" else "static"  # whatever the session's setting
     out.write.mode("overwrite").partitionBy(*partition_cols).option("partitionOverwriteMode", replaces).parquet(path)
+    spark.range(1).selectExpr("'complete'").coalesce(1).write.mode("overwrite").text(f"{path}/{BUILT}")
     return True
 
 
@@ -79,8 +93,10 @@ def refresh_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
     old = files()
     write_layer(df, path, partition_cols, "refresh", cluster_by)
     empty = spark.createDataFrame([], df.drop(*partition_cols).schema)
-    for folder in {file.rpartition("/")[0] for file in old & files()}:
-        empty.write.mode("overwrite").parquet(folder)
+    # A small job each, which would spend most of their time waiting in turn.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder),
+                      {file.rpartition("/")[0] for file in old & files()}))
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType,
