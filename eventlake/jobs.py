@@ -25,6 +25,7 @@ from eventlake.sinks.publish import publish
 from eventlake.sources import tables
 from eventlake.sources.bronze import folder_files, read_bronze
 from eventlake.sources.layers import read_layer
+from eventlake.streaming.continuous import keep_lake_current, partition_events
 from eventlake.streaming.flush import ingest_gathered, stop_when_written
 from eventlake.streaming.ingest import (
     CATCH_UP,
@@ -388,6 +389,13 @@ def count_or_time_flush(spark: SparkSession, tables_dir: str, count: int = 5, de
     return read_bronze(spark, root).select("topic", "date", "hour", "value")
 
 
+def continuous_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive, silver and gold kept current from the topics; rows and events per partition."""
+    root = session.run_folder(spark, "continuous")
+    keep_lake_current(_messages(spark, tables_dir), root, f"{root}/_checkpoint", database=_database(root)).awaitTermination()
+    return partition_events(spark, root)
+
+
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the three topics as read by the stream, values untouched."""
     root, checkpoint = _stream_dirs(spark, "topics")

@@ -9,16 +9,20 @@ the target gives the line's new file, so a folder of n lines becomes exactly
 ceil(n / target) files, and a folder holding a third of the archive is
 still spread over as many tasks as it has files.
 
-The compacted archive is written to a new root; readers switch to it (for
-example by re-pointing the bronze table's location) once it is complete, and
-the old root is removed by whoever owns it afterwards.
+The compacted lines are written to a new root. For an archive registered as a
+table, `compact_table` then points the table's partitions there, one catalog
+change each, so a query sees a folder's old files or its new ones and every line
+once. The old folders are removed last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlake.session import remove_own, written
 from eventlake.sinks.bronze import BRONZE_PARTITIONS
 from eventlake.sinks.layers import has_data
 from eventlake.sources.bronze import read_bronze
@@ -79,6 +83,37 @@ def compact(lines: DataFrame, target_root: str, target_lines: int) -> DataFrame:
         *FOLDER, "lines", "files_before", "files_after")
 
 
+def compact_table(spark: SparkSession, table: str, new_root: str, target_lines: int,
+                  lines: DataFrame | None = None) -> DataFrame:
+    """Compact the folders of a registered archive that have more files than they need.
+
+    `new_root` takes the new files. `lines` stands for the table's own lines where
+    they are at hand with other file names. Returns a report like that of
+    `compact` for all folders. Old folders are deleted if this process made them;
+    others stay for their owner to remove, since nothing reads them any more.
+    """
+    own = spark.table(table)
+    if lines is None:
+        lines = own.select(*FOLDER, F.col("_metadata.file_path").alias("file_name"), "value")
+    folders = written(lines.groupBy(*FOLDER).agg(
+        F.count("*").alias("lines"), F.count_distinct("file_name").alias("files_before")), "archive-folders")
+    crowded = folders.where(F.col("files_before") > F.ceil(F.col("lines") / target_lines))
+    rewritten = written(compact(lines.join(crowded, FOLDER, "left_semi"), new_root, target_lines), "rewritten-folders")
+    place = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    old = own.select(*FOLDER, place.alias("place")).join(crowded, FOLDER, "left_semi").select("place").distinct().collect()
+
+    def switch(folder: Row) -> None:
+        labels = ", ".join(f"{name}='{folder[name]}'" for name in FOLDER)
+        new = "/".join([new_root, *(f"{name}={folder[name]}" for name in FOLDER)])
+        spark.sql(f"ALTER TABLE {table} PARTITION ({labels}) SET LOCATION '{new}'")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(switch, rewritten.select(*FOLDER).collect()))
+    remove_own(spark, [row["place"] for row in old])
+    return folders.join(rewritten.select(*FOLDER, "files_after"), FOLDER, "left").withColumn(
+        "files_after", F.coalesce("files_after", "files_before"))
+
+
 # DuckDB statement over a `bronze_lines` view: the compaction report for a
 # target of 100,000 lines a file.
 COMPACTION_REPORT_SQL = """

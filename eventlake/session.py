@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +34,28 @@ def shared_root(spark: SparkSession) -> str:
     return (root or context.getCheckpointDir()).rstrip("/")
 
 
+_own_folders: set[str] = set()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
-    return f"{shared_root(spark)}/eventlake/{job}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/eventlake/{job}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Delete those of the folders that lie in a run folder of this process; return the others."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    own = tuple(f"{new_path(folder).toUri().getPath()}/" for folder in _own_folders)
+    configuration, others = spark._jsc.hadoopConfiguration(), []
+    for folder in folders:
+        path = new_path(folder)
+        if path.toUri().getPath().startswith(own):
+            path.getFileSystem(configuration).delete(path, True)
+        else:
+            others.append(folder)
+    return others
 
 
 def written(rows: DataFrame, job: str) -> DataFrame:
