@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas, session
-from eventlake.operators import audit, dashboards, gold, orders, replay, routing, sessions
+from eventlake.operators import active_users, audit, customers, dashboards, gold, orders, replay, routing, sessions
 from eventlake.operators import schema as schema_ops
 from eventlake.operators.silver import normalize, of_topic, scan_topic, without_bad_times, without_retries
 from eventlake.operators.silver import silver_events as _silver_events
 from eventlake.plans import compaction, lake, partitions
 from eventlake.sinks.bronze import BRONZE_PARTITIONS, write_bronze
-from eventlake.sinks.layers import register_table
+from eventlake.sinks.layers import register_table, write_layer
 from eventlake.sinks.publish import publish
 from eventlake.sources import tables
 from eventlake.sources.bronze import folder_files, read_bronze
@@ -114,11 +114,14 @@ def silver_with_new_fields(spark: SparkSession, tables_dir: str,
 
     Each extra field takes the type declared for it in topic_schemas.
     """
-    declared = tables.topic_schemas(spark, tables_dir)
-    types = dict(declared.where(F.col("field_name").isin(*extra)).groupBy("field_name")
-                 .agg(F.min_by("field_type", F.struct("topic", "schema_version"))).collect())
-    extra_fields = [(name, _spark_type(types[name])) for name in extra]
-    return _silver_events(tables.bronze_lines(spark, tables_dir), extra_fields)
+    return _silver_events(tables.bronze_lines(spark, tables_dir), declared_fields(spark, tables_dir, extra))
+
+
+def declared_fields(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> list[tuple]:
+    """(name, type) of event fields, with the types that topic_schemas declares."""
+    declared = tables.topic_schemas(spark, tables_dir).where(F.col("field_name").isin(*names))
+    types = dict(declared.groupBy("field_name").agg(F.min_by("field_type", F.struct("topic", "schema_version"))).collect())
+    return [(name, _spark_type(types[name])) for name in names]
 
 
 def _spark_type(declared: str):
@@ -173,6 +176,46 @@ def orders_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
     return orders.orders_payment_reconciliation(_silver_events(both))
 
 
+def revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful payments per date and currency of the orders they are for."""
+    return orders.revenue_by_currency(tables.bronze_lines(spark, tables_dir))
+
+
+def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per customer, however their id was typed."""
+    return customers.customer_profiles(silver_without_retries(spark, tables_dir))
+
+
+def new_user_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many new users of each day viewed a product, ordered and paid."""
+    return customers.new_user_funnel(silver_events(spark, tables_dir))
+
+
+def archive_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of more than two hours in the archive that lost some messages."""
+    return audit.archive_gaps(tables.outage_lines(spark, tables_dir))
+
+
+def event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One type per topic that reads all its events, nested fields included."""
+    return schema_ops.event_types(tables.bronze_lines(spark, tables_dir))
+
+
+def trailing_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly and monthly active users per date, from summaries stored by date."""
+    path = session.run_folder(spark, "daily-users")
+    write_layer(active_users.daily_user_sketches(silver_events(spark, tables_dir)), path, ("date",))
+    return active_users.trailing_active_users(read_layer(spark, path, active_users.SKETCH))
+
+
+def order_lookup(spark: SparkSession, tables_dir: str,
+                 order_ids: tuple[str, ...] = ("ORD-1000000007", "ORD-1000000011", "ORD-1")) -> DataFrame:
+    """All that silver holds on a few orders, read from the row groups that may have them."""
+    root = session.run_folder(spark, "order-lookup")
+    lake.write_silver(_lines(spark, tables_dir), root, lookup_keys=("order_id",))
+    return lake.find_rows(spark, root, "order_id", order_ids)
+
+
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's visits, split where no event came for more than 30 minutes."""
     return sessions.user_sessions(silver_events(spark, tables_dir))

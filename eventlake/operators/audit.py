@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 from eventlake import schemas
 from eventlake.functions import field, is_object, iso_instant, utc_date
 from eventlake.operators.silver import EVENT, silver_events, with_event
+from eventlake.session import written
 
 
 def _flag_objects(lines: DataFrame) -> DataFrame:
@@ -132,6 +133,36 @@ def approx_daily_active_users(silver: DataFrame, rsd: float = 0.01) -> DataFrame
 
 _IS_OBJECT_SQL = "coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)"
 
+
+def archive_gaps(lines: DataFrame, normal_hours: int = 2) -> DataFrame:
+    """When each topic's archive fell silent for longer than normal, and what others wrote meanwhile.
+
+    One row per topic and silence: the write times around it (`silent_until` is NULL
+    if nothing followed) and the lines of other topics in between.
+
+    Two writes in one slot of the normal length are never too far apart, so each
+    slot needs only its first and last write, and few rows are put in order.
+    """
+    span = normal_hours * 3_600_000_000
+    at = F.unix_micros("written_at")
+    writes = written(lines.select("topic", at.alias("at")).groupBy("topic", "at").agg(F.count("*").alias("lines")), "writes")
+    slot = F.floor(F.col("at") / span)
+    end = F.lit(writes.agg(F.max("at")).first()[0]).cast("long")
+    in_order = Window.partitionBy("topic").orderBy("first")
+    ends = (writes.groupBy("topic", slot.alias("slot")).agg(F.min("at").alias("first"), F.max("at").alias("from"))
+            .withColumn("until", F.lead("first").over(in_order)))
+    gaps = ends.where(F.coalesce("until", end) - F.col("from") > span).select(
+        "topic", "from", "until", F.coalesce("until", end + 1).alias("before"))
+    within = gaps.withColumn("slot", F.explode(F.sequence(F.floor(F.col("from") / span), F.floor(F.col("before") / span))))
+    others = writes.select(F.col("topic").alias("other"), "at", "lines", slot.alias("slot"))
+    meanwhile = (within.join(others, "slot").where(
+        (F.col("other") != F.col("topic")) & (F.col("at") > F.col("from")) & (F.col("at") < F.col("before")))
+        .groupBy("topic", "from").agg(F.sum("lines").alias("other_lines")))
+    return gaps.join(meanwhile, ["topic", "from"], "left").select(
+        "topic", F.timestamp_micros("from").alias("silent_from"), F.timestamp_micros("until").alias("silent_until"),
+        F.coalesce("other_lines", F.lit(0)).alias("other_lines"))
+
+
 # DuckDB statements over a `bronze_lines` view.
 INGEST_AUDIT_SQL = f"""
 SELECT topic, date, hour, file_name, CAST(count(*) AS BIGINT) AS lines,

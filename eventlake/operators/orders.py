@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake import schemas
 from eventlake.functions import iso_instant
+from eventlake.operators.customers import canonical
 from eventlake.operators.silver import silver_events
 from eventlake.session import shared_root
 
@@ -81,3 +82,18 @@ def orders_payment_reconciliation(silver: DataFrame) -> DataFrame:
             .unionByName(orphans.select("date", zero.alias("unpaid"), F.col("n").alias("orphan")))
             .groupBy("date").agg(F.sum("unpaid").cast("bigint").alias("unpaid_orders"),
                                  F.sum("orphan").cast("bigint").alias("orphan_payments")))
+
+
+def revenue_by_currency(lines: DataFrame) -> DataFrame:
+    """Successful payments per date and currency, which is that of the order paid for.
+
+    The currency is the order's latest, whatever its case and outer spaces. It is
+    NULL for a payment whose order is unknown, unnamed or without a currency.
+    Payments are summed per date and order before they meet the orders.
+    """
+    paid = (silver_events(lines).where((F.col("topic") == schemas.PAYMENTS) & (F.col("payment_status") == "SUCCESS"))
+            .groupBy("date", "order_id").agg(F.count("*").alias("payments"), F.sum("payment_amount").alias("revenue")))
+    currency = order_latest_state(lines).select("order_id", canonical(F.col("currency")).alias("currency"))
+    return (paid.join(currency, "order_id", "left").groupBy("date", "currency")
+            .agg(F.sum("payments").alias("payments"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(schemas.SUM_AMOUNT).alias("revenue")))

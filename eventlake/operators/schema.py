@@ -137,3 +137,16 @@ def validate_messages(messages: DataFrame, topic_schemas: DataFrame) -> DataFram
                 .otherwise(F.array(F.lit("not_object"))))
     return checked.select("topic", "msg_partition", "msg_offset", "value", problems.alias("problems")).select(
         "topic", "msg_partition", "msg_offset", (F.size("problems") == 0).alias("valid"), "problems", "value")
+
+
+def event_types(lines: DataFrame) -> DataFrame:
+    """One Spark type per topic that reads every event of it: (topic, event_type).
+
+    Nested objects and arrays are merged field by field. A field that events fill
+    with unlike types is a `variant`; one that is null in all of them is a string.
+    Read events with `from_json(value, event_type)`.
+    """
+    merged = json_objects(lines.select("topic", "value")).groupBy("topic").agg(
+        F.expr(f"schema_of_variant_agg({EVENT})").alias("merged"))
+    struct = F.regexp_replace(F.regexp_replace("merged", r"\bOBJECT<", "STRUCT<"), r"(?<=[:<] ?)VOID\b", "STRING")
+    return merged.select("topic", struct.alias("event_type"))

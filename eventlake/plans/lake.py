@@ -21,6 +21,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from eventlake import schemas
 from eventlake.session import shared_root
@@ -43,22 +44,53 @@ class BadEventTime(ValueError):
     """A strict build met an event whose time names no instant."""
 
 
-def write_silver(lines: DataFrame, root: str, mode: str = "overwrite", strict: bool = False) -> bool:
+def write_silver(lines: DataFrame, root: str, mode: str = "overwrite", strict: bool = False,
+                 lookup_keys: Sequence[str] = ()) -> bool:
     """Materialise silver from raw lines at <root>/silver_events, by date and hour.
 
     A `strict` build raises BadEventTime if any event has an event_time that is
     no valid instant. It looks before it writes, so the table stays as it was.
+    Files get a Bloom filter for each of the `lookup_keys`, so that `find_rows` can skip most of them.
     """
     if strict:
         bad = bad_time_events(lines.select("topic", "value")).first()
         if bad:
             raise BadEventTime(f"event on {bad.topic} without a valid event_time: {bad.value[:200]}")
     return write_layer(silver_events(lines), layer_path(root, SILVER), SILVER_PARTITIONS, mode,
-                       cluster_by=("topic",))
+                       cluster_by=("topic",), bloom_filters=lookup_keys)
 
 
-def read_silver(spark: SparkSession, root: str, dates=None) -> DataFrame:
-    return read_layer(spark, layer_path(root, SILVER), schemas.SILVER, dates)
+def append_silver(lines: DataFrame, root: str, extra_fields: Sequence[tuple[str, DataType]],
+                  table: str | None = None) -> None:
+    """Add rows to silver that carry fields which its earlier rows don't have.
+
+    Files already written stay as they are. With `table`, the registered table gains
+    the columns that it lacks, and queries that don't name them keep working.
+    """
+    spark, path = lines.sparkSession, layer_path(root, SILVER)
+    (silver_events(lines, extra_fields).hint("rebalance", *SILVER_PARTITIONS).write.mode("append")
+     .partitionBy(*SILVER_PARTITIONS).parquet(path))
+    if table:
+        known = spark.table(table).columns
+        new = ", ".join(f"{name} {kind.simpleString()}" for name, kind in extra_fields if name not in known)
+        if new:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({new})")
+        spark.catalog.recoverPartitions(table)
+
+
+def find_rows(spark: SparkSession, root: str, key: str, values: Sequence[str]) -> DataFrame:
+    """The silver rows that have one of the values in a column.
+
+    Row groups whose statistics or Bloom filter rule the values out are skipped; see
+    `lookup_keys` of `write_silver`.
+    """
+    return read_silver(spark, root).where(F.col(key).isin(list(values)))
+
+
+def read_silver(spark: SparkSession, root: str, dates=None,
+                extra_fields: Sequence[tuple[str, DataType]] = ()) -> DataFrame:
+    """Silver with its declared columns, and those of `extra_fields`, NULL in files without them."""
+    return read_layer(spark, layer_path(root, SILVER), schemas.silver_with(extra_fields), dates)
 
 
 def write_gold(spark: SparkSession, root: str, mode: str = "overwrite",

@@ -99,6 +99,13 @@ SILVER_BODY = _struct(list(ENVELOPE) + [(n, t) for n, t, _ in PAYLOAD] + [("topi
 SILVER = StructType(SILVER_BODY.fields + [StructField("date", DateType()), StructField("hour", IntegerType())])
 SILVER_COLUMNS = SILVER.fieldNames()
 
+
+def silver_with(extra_fields) -> StructType:
+    """Silver's schema with further (name, type) fields after those of its events."""
+    at = SILVER_COLUMNS.index("topic")
+    return StructType(SILVER.fields[:at] + _struct(extra_fields).fields + SILVER.fields[at:])
+
+
 ORDERS_GOLD = _struct([
     ("total_orders", LongType()),
     ("completed_orders", LongType()),

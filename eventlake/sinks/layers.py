@@ -54,11 +54,12 @@ def is_built(spark: SparkSession, path: str) -> bool:
 
 
 def write_layer(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "overwrite",
-                cluster_by: Sequence[str] = ()) -> bool:
+                cluster_by: Sequence[str] = (), bloom_filters: Sequence[str] = ()) -> bool:
     """Write a layer as Parquet partitioned by `partition_cols`.
 
     `cluster_by` sorts rows within each file (e.g. by topic) so Parquet
-    min/max statistics let readers skip row groups. Returns whether
+    min/max statistics let readers skip row groups, and columns named in
+    `bloom_filters` let them skip those without a wanted value. Returns whether
     anything was written (False only in 'create' mode where a table exists).
     """
     if mode not in MODES:
@@ -70,7 +71,12 @@ def write_layer(df: DataFrame, path: str, partition_cols: Sequence[str], mode: s
     if cluster_by:
         out = out.sortWithinPartitions(*partition_cols, *cluster_by)
     replaces = "dynamic" if mode == "refresh" else "static"  # whatever the session's setting
-    out.write.mode("overwrite").partitionBy(*partition_cols).option("partitionOverwriteMode", replaces).parquet(path)
+    writer = out.write.mode("overwrite").partitionBy(*partition_cols).option("partitionOverwriteMode", replaces)
+    if bloom_filters:  # as large as each file's own values need
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    for name in bloom_filters:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
+    writer.parquet(path)
     spark.range(1).selectExpr("'complete'").coalesce(1).write.mode("overwrite").text(f"{path}/{BUILT}")
     return True
 
