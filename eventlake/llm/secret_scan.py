@@ -25,14 +25,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.samples import smallest_hashes
 from eventlake.llm.words import slices
 from eventlake.session import written
 
 # Findings to learn from.
 TRAINING_ROWS = 20_000
-# Words of this length or more count as a dictionary, this many at most.
+# Words of this length or more count as a dictionary if at least one document in so many holds them.
+# That bounds their number to what so many documents can hold.
 DICTIONARY_LETTERS = 4
-DICTIONARY_WORDS = 20_000
+DICTIONARY_SHARE = 2_000
 CONTEXT_CHARS = 48
 REDACTED = "[SECRET]"
 
@@ -87,16 +89,17 @@ def features(found: str, before: str, after: str, dictionary: frozenset[str]) ->
 
 
 def common_words(documents: DataFrame) -> frozenset[str]:
-    """The words that most documents hold, as the dictionary for `features`."""
+    """The words that enough documents hold, and more than one, as the dictionary for `features`."""
     spoken = F.array_distinct(F.split(F.lower("text"), r"[^a-z]+"))
+    least = max(2, documents.count() // DICTIONARY_SHARE)
     rows = (documents.select(F.explode(spoken).alias("word")).where(F.length("word") >= DICTIONARY_LETTERS)
-            .groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect())
+            .groupBy("word").count().where(F.col("count") >= least).select("word").collect())
     return frozenset(row["word"] for row in rows)
 
 
 def candidates(documents: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     """Every candidate of the whole texts: doc_id, its first character and end, and `features`."""
-    shared = documents.sparkSession.sparkContext.broadcast(dictionary)  # DICTIONARY_WORDS at most
+    shared = documents.sparkSession.sparkContext.broadcast(dictionary)  # bounded by DICTIONARY_SHARE
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -135,8 +138,7 @@ def label_by_rule(findings: DataFrame) -> DataFrame:
 
 def train(findings: DataFrame, rows: int = TRAINING_ROWS) -> RandomForestClassificationModel | None:
     """Fit the forest to at most `rows` labelled findings of each label; None if one is missing."""
-    order = [F.xxhash64("doc_id", "start"), "doc_id", "start"]
-    parts = [findings.where(F.col("label") == label).orderBy(*order).limit(rows).select("features", "label")
+    parts = [smallest_hashes(findings.where(F.col("label") == label), ["doc_id", "start"], rows).select("features", "label")
              for label in (0.0, 1.0)]
     table = written(parts[0].union(parts[1]), "labelled-findings").coalesce(2)
     if table.select("label").distinct().count() < 2:

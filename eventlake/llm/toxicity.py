@@ -27,12 +27,12 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.samples import smallest_hashes
 from eventlake.llm.words import slices
 from eventlake.session import written
 
-# Labelled texts to learn from, and words to keep in the lexicon.
+# Labelled texts to learn from. They bound the lexicon, since each of its words is in several.
 TRAINING_ROWS = 10_000
-LEXICON_WORDS = 5_000
 FOLDS = 4
 # Letters of a stem. In the lexicon, a stem ends with STEM_MARK and stands for longer words only.
 STEM_LETTERS = range(4, 8)
@@ -108,7 +108,7 @@ class ToxicityModel:
 
 def _with_features(documents: DataFrame, lexicons: list[dict[str, float]]) -> DataFrame:
     """Add `_features`, by the lexicon that the column `_fold` names, or the only one."""
-    shared = documents.sparkSession.sparkContext.broadcast(lexicons)  # LEXICON_WORDS each
+    shared = documents.sparkSession.sparkContext.broadcast(lexicons)  # words of TRAINING_ROWS texts
     names = documents.columns
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +144,7 @@ def learn_lexicons(labelled: DataFrame) -> list[dict[str, float]]:
     toxic, clean = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
     rate = (toxic / max(texts[::2].sum(), 1)) / ((clean + 1) / max(texts[1::2].sum(), 1))
     rows = (by_word.agg(toxic.alias("texts"), rate.alias("rate"), F.array(*counts).alias("counts"))
-            .where((F.col("texts") >= LEAST_TEXTS) & (F.col("rate") > 1))
-            .orderBy(F.desc(F.col("texts") * F.log("rate")), "word").limit(LEXICON_WORDS).collect())
+            .where((F.col("texts") >= LEAST_TEXTS) & (F.col("rate") > 1)).collect())
     lexicons = []
     for fold in range(FOLDS + 1):
         kept = np.array([other != fold for other, _ in groups])
@@ -166,8 +165,8 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
 
     `labels` has `doc_id` and `toxic` (0 or 1; other rows are left out).
     """
-    chosen = (labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen = smallest_hashes(usable, ["doc_id"], rows)
     fold = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)) + 1).cast("int")
     labelled = written(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                        .join(F.broadcast(chosen), "doc_id").withColumn("_fold", fold), "toxicity-texts")
