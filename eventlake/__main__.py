@@ -3,7 +3,7 @@
     python -m eventlake build   --lines DIR | --archive ROOT  --lake ROOT [--mode create] [--database NAME]
     python -m eventlake refresh --lines DIR | --archive ROOT  --lake ROOT --since ISO-TIME [--database NAME]
     python -m eventlake ingest  --source DIR|kafka --archive ROOT --checkpoint ROOT [--brokers HOST:PORT] [--once]
-                            [--min-messages N --max-delay TIME]
+                            [--min-messages N --max-delay SECONDS]
     python -m eventlake replay  --archive ROOT --sink DIR|kafka [--brokers HOST:PORT]
     python -m eventlake compact --archive ROOT --target ROOT [--lines-per-file N]
 
@@ -26,6 +26,7 @@ from eventlake.plans import compaction, lake
 from eventlake.sinks.publish import publish
 from eventlake.sources import tables
 from eventlake.sources.bronze import read_bronze
+from eventlake.streaming.flush import ingest_gathered, stop_when_written
 from eventlake.streaming.ingest import CATCH_UP, TIMED_FLUSH, ingest_bronze
 from eventlake.streaming.topics import read_topics
 
@@ -64,8 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--max-records", type=int)
     p.add_argument("--once", action="store_true", help="catch up on what is there, then stop")
 
-    p.add_argument("--min-messages", type=int, help="Kafka: write once so many messages are pending ...")
-    p.add_argument("--max-delay", default="20s", help="... or this long after the last write")
+    p.add_argument("--min-messages", type=int, help="write a topic once so many messages are pending ...")
+    p.add_argument("--max-delay", type=float, default=20, help="... or the first has waited so many seconds")
 
     p = sub.add_parser("replay")
     p.add_argument("--archive", required=True, help="bronze archive root")
@@ -92,15 +93,14 @@ def main(argv: list[str] | None = None) -> int:
         lake.refresh(lines, args.lake, dates, args.database, filed_by_event_time=bool(args.archive))
         print(f"refreshed {len(dates)} dates: {sorted(str(d) for d in dates)}")
     elif args.command == "ingest":
-        options = _brokers(args)
-        trigger = CATCH_UP if args.once else TIMED_FLUSH
+        messages = read_topics(spark, args.source, kafka_options=_brokers(args))
         if args.min_messages:
-            options |= {"minOffsetsPerTrigger": str(args.min_messages), "maxTriggerDelay": args.max_delay}
-            trigger = CATCH_UP if args.once else {"processingTime": "1 second"}
-        messages = read_topics(spark, args.source, kafka_options=options)
-        query = ingest_bronze(messages, args.archive, args.checkpoint,
-                              trigger=trigger,
-                              max_records=args.max_records)
+            query = ingest_gathered(messages, args.archive, args.checkpoint, args.min_messages, args.max_delay)
+        else:
+            query = ingest_bronze(messages, args.archive, args.checkpoint,
+                                  trigger=CATCH_UP if args.once else TIMED_FLUSH, max_records=args.max_records)
+        if args.min_messages and args.once:
+            stop_when_written(query)
         query.awaitTermination()
     elif args.command == "replay":
         now = dt.datetime.now(dt.timezone.utc)
