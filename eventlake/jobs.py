@@ -36,6 +36,8 @@ from eventlake.streaming.ingest import (
     stream_gold,
     stream_silver,
 )
+from eventlake.streaming.stalled import stalled_orders as _stalled_orders
+from eventlake.streaming.stalled import watch_orders
 from eventlake.streaming.topics import read_topics
 
 
@@ -439,6 +441,13 @@ def continuous_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_events(spark, root)
 
 
+def stalled_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders neither completed nor cancelled within two hours, from the topic stream."""
+    path, checkpoint = _stream_dirs(spark, "stalled")
+    watch_orders(_messages(spark, tables_dir), path, checkpoint).awaitTermination()
+    return _stalled_orders(spark, path)
+
+
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the three topics as read by the stream, values untouched."""
     root, checkpoint = _stream_dirs(spark, "topics")
