@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.samples import smallest_hashes
+
 
 def dimension(vectors: DataFrame, column: str = "embedding") -> int:
     """The most frequent length of the column's arrays; 0 if it has none."""
@@ -34,5 +36,5 @@ def as_matrix(column: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarr
 def sample_matrix(vectors: DataFrame, length: int, rows: int, key: str = "vec_id",
                   column: str = "embedding") -> np.ndarray:
     """At most `rows` vectors, chosen by a hash of their keys, to fit an index on."""
-    chosen = vectors.select(key, column).orderBy(F.xxhash64(key), key).limit(rows)
+    chosen = smallest_hashes(vectors.select(key, column), [key], rows)
     return as_matrix(chosen.toArrow().column(column), length)[0]

@@ -36,6 +36,11 @@ def test_search_finds_nearest(spark, vectors):
         best = ids[np.lexsort((ids, -products))[:5]]
         found = [r["vec_id"] for r in sorted((r for r in rows if r["query_id"] == query), key=lambda r: r["rank"])]
         hits += len(set(best) & set(found))
+        own = sorted((r for r in rows if r["query_id"] == query), key=lambda r: r["rank"])
+        place = {i: n for n, i in enumerate(ids)}
+        assert [r["rank"] for r in own] == [1, 2, 3, 4, 5]
+        assert np.allclose([r["score"] for r in own], [products[place[r["vec_id"]]] for r in own], rtol=1e-12)
+        assert own == sorted(own, key=lambda r: (-r["score"], r["vec_id"]))
     assert len(rows) == 5 * len(range(0, len(vectors), 20)) and hits >= 0.9 * len(rows)
     assert hamming_search.nearest_neighbours(_frame(spark, vectors).limit(0), F.lit(True), k=5).count() == 0
 
@@ -58,9 +63,23 @@ def test_near_duplicates_match_all_pairs(spark, vectors, block_rows):
     got = {r["vec_id"]: r["n_links"] for r in rows}
     assert len(rows) == len(vectors) + len(UNUSABLE) + 1
     assert [got[i] for i in range(len(vectors))] == linked.sum(axis=1).tolist()
+    reached = np.linalg.matrix_power(linked + np.eye(len(unit)), 64) > 0
+    assert [r["component_id"] for r in sorted(rows, key=lambda r: r["vec_id"])[:len(unit)]] == reached.argmax(axis=1).tolist()
     assert all(r["kept"] and r["component_id"] == r["vec_id"] for r in rows if r["vec_id"] >= len(vectors))
 
 
+def test_shared_pivots_are_counted_in_tiles(monkeypatch):
+    monkeypatch.setattr(pivot_index, "TILE_PIVOTS", 7)
+    monkeypatch.setattr(pivot_index, "TILE_PRODUCTS", 100)
+    rng = np.random.default_rng(2)
+    matrix, axes = rng.normal(size=(40, 6)), rng.normal(size=(30, 6))
+    nearest = pivot_index.nearest_pivots(matrix, axes, 5)
+    assert nearest.tolist() == np.argsort(-(matrix @ axes.T), axis=1)[:, :5].tolist()
+    low = [{pivot for pivot in row if pivot < 20} for row in nearest.tolist()]
+    assert pivot_index.shared_pivots(nearest, nearest < 20).tolist() == [[len(a & b) for b in low] for a in low]
+    assert not pivot_index.shared_pivots(nearest, nearest < 0).any()
+
+
 def test_components_of_paths_and_rings(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(5, 7), (7, 6), (6, 5), (3, 3)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
