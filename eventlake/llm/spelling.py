@@ -17,6 +17,10 @@ far more often.
 4. The pairs found are verified by their edit distance.
 
 No near pair is lost.
+
+All tables here grow with the vocabulary, and their grams far more than the size of
+the files with the words suggests. So every join sorts and merges both sides; none is
+sent whole to every executor.
 """
 
 from __future__ import annotations
@@ -69,7 +73,7 @@ def gram_index(words: DataFrame, rare: int = RARE) -> DataFrame:
     grams = _ring_grams(words)
     dictionary = written(grams.groupBy("gram").agg(F.count("*").alias("holders"))
                          .where((F.col("holders") <= rare) | (F.length("gram") == MOST)), "gram-dictionary")
-    found = grams.join(dictionary, "gram").groupBy("word", "size").agg(  # one word's
+    found = grams.join(dictionary.hint("merge"), "gram").groupBy("word", "size").agg(  # one word's
         F.collect_list(F.struct("place", "length", "holders", "gram")).alias("found"))
 
     def shortest(place: Column) -> Column:
@@ -91,7 +95,7 @@ def near_words(words: DataFrame, rare: int = RARE) -> DataFrame:
                        for longer, later in ((0, 0), (1, 0), (1, 1))))
     probes = index.select(F.col("word").alias("a"), "gram", "size", "place", F.inline(shifts)).select(
         "a", "gram", (F.col("size") + F.col("longer")).alias("size"), (F.col("place") + F.col("later")).alias("place"))
-    met = (probes.join(index.withColumnRenamed("word", "b"), ["gram", "size", "place"])
+    met = (probes.join(index.withColumnRenamed("word", "b").hint("merge"), ["gram", "size", "place"])
            .where((F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))))
     pairs = written(met.where(F.levenshtein("a", "b", 1) == 1).select("a", "b").distinct(), "near-words")
     return pairs.union(pairs.select("b", "a"))
@@ -106,7 +110,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = forms.select("word", F.col("form").alias("root"))
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps = written(steps.join(further, "root", "left").select(
+        steps = written(steps.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         if not steps.where("moved").limit(1).count():
             return steps.select("word", "root")
@@ -126,12 +130,12 @@ def variant_groups(documents: DataFrame, least_count: int = 5, ratio: int = 5, r
     """
     words = written(count_words(documents).where(F.col("n") >= least_count), "words")
     counts = words.select(F.col("word").alias("b"), F.col("n").alias("near_n"))
-    near = (near_words(words.select("word"), rare).join(counts, "b").groupBy(F.col("a").alias("word"))
+    near = (near_words(words.select("word"), rare).join(counts.hint("merge"), "b").groupBy(F.col("a").alias("word"))
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "b")).alias("best")))
     often = -F.col("best.rank") >= ratio * F.col("n")
     formed = written(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
             F.when(often, F.col("best.b")).alias("form"), F.when(often, -F.col("best.rank")).alias("form_n")), "word-forms")
     roots = _roots(formed.where("form is not null"))
-    return formed.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return formed.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from eventlake.llm.spelling import count_words, near_words, variant_groups
+from eventlake.llm.spelling import count_words, gram_index, near_words, variant_groups
 
 
 def _edited(word, rng):
@@ -65,3 +65,11 @@ def test_variants_follow_their_most_frequent_form(spark):
 
 def test_no_words_give_no_rows(spark):
     assert variant_groups(spark.createDataFrame([(None,), ("a b",)], "text string")).count() == 0
+
+
+def test_no_table_is_sent_whole_to_every_executor(spark):
+    """Words take little room in a file, but their grams many times as much in memory."""
+    words = spark.createDataFrame([(word,) for word in _vocabulary(5, "abcdefghé")], "text string")
+    for rows in (gram_index(words.withColumnRenamed("text", "word")), variant_groups(words, least_count=1)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
