@@ -19,7 +19,9 @@ def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Events of one user in one slot of the clock as long as the gap always share
     a session. So events are first summed up per user and slot, with map-side
     aggregation, and only slots are put in order: even a user who sent a third
-    of all events brings no more rows to a task than the archive has slots.
+    of all events brings no more rows to a task than the archive has slots. Both
+    sides of the join grow with the users, so they are merged: neither is sent whole
+    to every executor.
     """
     gap = gap_minutes * 60_000_000
     instant = F.unix_micros(iso_instant(F.col("event_time")))
@@ -36,7 +38,7 @@ def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
     slots = summed.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     opened = slots.withColumn("opens", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first")))
     placed = opened.select("user_id", "slot", F.max("opens").over(by_time).alias("start"))
-    return (summed.join(placed, ["user_id", "slot"]).groupBy("user_id", "start")
+    return (summed.join(placed.hint("merge"), ["user_id", "slot"]).groupBy("user_id", "start")
             .agg(F.max("last").alias("last"), F.sum("n").alias("events"),
                  F.count_distinct("order_id").alias("orders"))
             .select("user_id", F.timestamp_micros("start").alias("session_start"),

@@ -98,6 +98,14 @@ def test_sessions(lines):
                         ("u", "11:29:59", "11:31:00", 2, 2)]
 
 
+def test_sessions_are_not_sent_whole_to_every_executor(lines):
+    """However few they look, since they grow with the users."""
+    rows = sessions.user_sessions(silver_events(lines(line("user", "2025-06-02T10:00:00Z", user_id="u"))))
+    assert len(rows.collect()) == 1
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_late_events_and_what_a_refresh_reads(lines):
     on_2, on_3 = "2025-06-02T23:59:59Z", "2025-06-03T00:00:00Z"
     rows = [
