@@ -25,3 +25,8 @@ def _archived():
 
 def test_bronze_ingest(spark, tables_dir):
     assert sorted(map(tuple, jobs.bronze_ingest(spark, tables_dir).collect())) == _archived()
+
+
+def test_count_or_time_flush(spark, tables_dir):
+    got = jobs.count_or_time_flush(spark, tables_dir, delay_seconds=1).collect()
+    assert sorted(map(tuple, got)) == _archived()
