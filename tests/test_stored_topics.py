@@ -30,3 +30,8 @@ def test_bronze_ingest(spark, tables_dir):
 def test_count_or_time_flush(spark, tables_dir):
     got = jobs.count_or_time_flush(spark, tables_dir, delay_seconds=1).collect()
     assert sorted(map(tuple, got)) == _archived()
+
+
+def test_ingest_stream_audit(spark, tables_dir):
+    got = sorted(map(tuple, jobs.ingest_stream_audit(spark, tables_dir).collect()))
+    assert got == sorted((topic, "2025-06-02", "09", 7, 7) for topic in schemas.TOPICS)
