@@ -35,3 +35,9 @@ def test_count_or_time_flush(spark, tables_dir):
 def test_ingest_stream_audit(spark, tables_dir):
     got = sorted(map(tuple, jobs.ingest_stream_audit(spark, tables_dir).collect()))
     assert got == sorted((topic, "2025-06-02", "09", 7, 7) for topic in schemas.TOPICS)
+
+
+def test_size_bounded_files(spark, tables_dir):
+    got = jobs.size_bounded_files(spark, tables_dir, max_records=2).collect()
+    assert {row["topic"]: row["lines"] for row in got} == dict.fromkeys(schemas.TOPICS, 7)
+    assert all(row["files"] >= 4 and 1 <= row["max_file_lines"] <= 2 for row in got)
