@@ -41,3 +41,7 @@ def test_size_bounded_files(spark, tables_dir):
     got = jobs.size_bounded_files(spark, tables_dir, max_records=2).collect()
     assert {row["topic"]: row["lines"] for row in got} == dict.fromkeys(schemas.TOPICS, 7)
     assert all(row["files"] >= 4 and 1 <= row["max_file_lines"] <= 2 for row in got)
+
+
+def test_timed_flush(spark, tables_dir):
+    assert sorted(map(tuple, jobs.timed_flush(spark, tables_dir).collect())) == _archived()
