@@ -45,3 +45,8 @@ def test_size_bounded_files(spark, tables_dir):
 
 def test_timed_flush(spark, tables_dir):
     assert sorted(map(tuple, jobs.timed_flush(spark, tables_dir).collect())) == _archived()
+
+
+def test_topic_stream(spark, tables_dir):
+    got = sorted(map(tuple, jobs.topic_stream(spark, tables_dir).collect()))
+    assert got == sorted((topic, 0, n, EVENT % n) for topic in schemas.TOPICS for n in range(7))
