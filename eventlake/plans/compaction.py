@@ -1,13 +1,14 @@
 """Compacting the archive: many small files per folder into a few large ones.
 
-Every line is numbered within its folder without sending a folder to one
+Lines are numbered within their folder without sending a folder to one
 task: lines are dealt to sub-groups of their folder by a content hash and
 counted per sub-group, a running sum over those small counts gives each
 sub-group its first position, and each line's position is that offset plus
 its rank inside its sub-group. Position divided by
 the target gives the line's new file, so a folder of n lines becomes exactly
 ceil(n / target) files, and a folder holding a third of the archive is
-still spread over as many tasks as it has files.
+still spread over as many tasks as it has files. Folders that fit in one file
+need no numbers, so their lines are shuffled only once, to be written.
 
 The compacted lines are written to a new root. For an archive registered as a
 table, `compact_table` then points the table's partitions there, one catalog
@@ -67,11 +68,14 @@ def compact(lines: DataFrame, target_root: str, target_lines: int) -> DataFrame:
         raise ValueError("target_lines must be at least 1")
     if has_data(lines.sparkSession, target_root, "*.txt"):
         raise ValueError(f"{target_root} already holds an archive")
-    before = lines.groupBy(*FOLDER).agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files_before"))
-    numbered = number_lines(lines.select(*FOLDER, "file_name", "value"))
-    placed = numbered.withColumn("_file", F.floor(F.col("pos") / F.lit(target_lines)))
-    (placed.repartition(*FOLDER, "_file")
+    before = written(lines.groupBy(*FOLDER).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files_before")), "folder-sizes")
+    large = before.where(F.col("lines") > target_lines)
+    small = before.where(F.col("lines") <= target_lines)
+    whole = lines.join(small, FOLDER, "left_semi").select(*FOLDER, "value", F.lit(0).cast("bigint").alias("_file"))
+    numbered = number_lines(lines.join(large, FOLDER, "left_semi").select(*FOLDER, "file_name", "value"))
+    cut = numbered.select(*FOLDER, "value", F.floor(F.col("pos") / F.lit(target_lines)).alias("_file"))
+    (whole.unionByName(cut).repartition(*FOLDER, "_file")
      .select("value", *FOLDER)
      .write.mode("append")
      .option("maxRecordsPerFile", int(target_lines))

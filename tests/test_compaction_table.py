@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from eventlake import schemas, session
+from eventlake.plans import compaction
 from eventlake.plans.compaction import compact_table
 from eventlake.sinks.bronze import BRONZE_PARTITIONS, write_bronze
 from eventlake.sinks.layers import register_table
@@ -48,3 +49,20 @@ def test_folders_of_others_are_left(spark, tmp_path):
     compact_table(spark, "foreign_archive", f"{tmp_path}/v2", target_lines=100)
     assert _bag(spark.table("foreign_archive")) == before
     assert all(os.path.exists(f"/{folder}") for folder in old)
+
+
+def test_only_folders_of_several_files_are_numbered(spark, tmp_path, monkeypatch):
+    rows = [("order-events", "2026-03-01", "05", f"file {i % 3}", f"line {i}") for i in range(10)]
+    rows += [("user-events", "2026-03-02", "00", f"file {i % 3}", f"line {i}") for i in range(4)]
+    numbered, number_lines = [], compaction.number_lines
+
+    def number(lines):
+        numbered.extend(row["topic"] for row in lines.collect())
+        return number_lines(lines)
+
+    monkeypatch.setattr(compaction, "number_lines", number)
+    lines = spark.createDataFrame(rows, "topic string, date string, hour string, file_name string, value string")
+    report = compaction.compact(lines, str(tmp_path / "new"), target_lines=4).collect()
+    assert numbered == ["order-events"] * 10
+    assert sorted((row["topic"], row["lines"], row["files_after"]) for row in report) == [
+        ("order-events", 10, 3), ("user-events", 4, 1)]
